@@ -134,7 +134,7 @@ def publish_word_counts(spark: SparkSession, lines_stream: DataFrame, name: str,
     readable by SQL afterwards.
     """
     counts = word_count(lines_stream, sep)
-    run_available(counts, foreach_batch=publish_table(name, f"{root}/table"),
+    run_available(counts, foreach_batch=publish_table(name, f"{root}/table", spark),
                   checkpoint=f"{root}/checkpoint", mode="complete")
     return spark.table(name)
 

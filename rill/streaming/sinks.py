@@ -67,17 +67,22 @@ def topic_log_writer(path: str, topic: str, partitions: int = 8) -> BatchWriter:
     return write
 
 
-def publish_table(name: str, root: str) -> BatchWriter:
+def publish_table(name: str, root: str, spark=None) -> BatchWriter:
     """Replace the table ``name`` with a full snapshot of every batch.
 
     Each snapshot is written as Parquet below ``root`` and the temporary
-    view ``name`` is pointed at it, so SQL readers see a complete result
-    that lives in storage, not in driver memory.  Use with complete mode.
+    view ``name`` of ``spark`` (the session that reads the table) is pointed
+    at it, so SQL readers see a complete result that lives in storage, not
+    in driver memory.  Without ``spark`` the view is a global temporary
+    view, ``global_temp.<name>``.  Use with complete mode.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{root}/snapshot={batch_id}"
         batch.write.mode("overwrite").parquet(path)
-        batch.sparkSession.read.parquet(path).createOrReplaceTempView(name)
+        if spark is not None:
+            spark.read.parquet(path).createOrReplaceTempView(name)
+        else:
+            batch.sparkSession.read.parquet(path).createOrReplaceGlobalTempView(name)
     return write
 
 
