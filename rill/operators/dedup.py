@@ -29,7 +29,8 @@ def deduplicate(df: DataFrame, keys: list[str], time_col: str, delay: str = "2 m
 
 
 def first_arrivals(df: DataFrame, key: str, time_col: str, payload: list[str],
-                   delay: str = "2 minutes", batch_col: str = lateness.BATCH) -> DataFrame:
+                   delay: str = "2 minutes", batch_col: str = lateness.BATCH,
+                   passed: DataFrame | None = None, initial_max=None) -> DataFrame:
     """One row per key: a non-late row of the earliest batch with one.
 
     ``df`` carries ``batch_col``.  Late rows are dropped by their batch's
@@ -37,9 +38,14 @@ def first_arrivals(df: DataFrame, key: str, time_col: str, payload: list[str],
     a deterministic choice among the rows of its first batch.  The choice is
     a ``min`` aggregate, so a hot key is reduced on the map side before the
     shuffle.
+
+    To resume an earlier run, ``passed`` holds the keys it let through (they
+    stay suppressed) and ``initial_max`` its largest event time.
     """
-    watermarks = lateness.batch_watermarks(df, time_col, delay, batch_col)
+    watermarks = lateness.batch_watermarks(df, time_col, delay, batch_col, initial_max)
     kept = lateness.drop_late(df, time_col, watermarks, batch_col)
+    if passed is not None:
+        kept = kept.join(passed.select(key), key, "left_anti")
     first = kept.groupBy(key).agg(
         F.min(F.struct(batch_col, time_col, *payload)).alias("_first"))
     return first.select(key, *[F.col(f"_first.{c}").alias(c) for c in (time_col, *payload)])

@@ -48,16 +48,19 @@ def batch_maxima(df: DataFrame, time_col: str, batch_col: str = BATCH,
 
 
 def batch_watermarks(df: DataFrame, time_col: str, delay: str = "2 minutes",
-                     batch_col: str = BATCH) -> DataFrame:
+                     batch_col: str = BATCH, initial_max=None) -> DataFrame:
     """``(batch, watermark)``: the largest event time of earlier batches minus ``delay``.
 
     The first batch (and any batch before a valid time was seen) has a null
-    watermark, so nothing in it is late.
+    watermark, so nothing in it is late.  ``initial_max`` is the largest
+    event time of batches processed by an earlier run that this run resumes.
     """
     per_batch = batch_maxima(df, time_col, batch_col)
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
-        batch_col, (F.max("max_time").over(earlier) - _interval(delay)).alias(WATERMARK))
+    seen = F.max("max_time").over(earlier)
+    if initial_max is not None:
+        seen = F.greatest(seen, F.lit(initial_max).cast("timestamp"))
+    return per_batch.select(batch_col, (seen - _interval(delay)).alias(WATERMARK))
 
 
 def joint_watermarks(left: DataFrame, left_time: str, right: DataFrame, right_time: str,

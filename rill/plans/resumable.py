@@ -1,0 +1,133 @@
+"""Restartable backfills of the watermarked jobs.
+
+A run processes the arrival hours in ``[since, until)`` and commits three
+things below its work folder, all keyed by the run number:
+
+* ``out/run=N``      the rows the run emitted,
+* ``state/.../run=N`` what the next run needs (passed ids, or the counts of
+  windows that are still open),
+* ``progress/run=N`` one row with the largest event time seen so far,
+  written last: a run without it did not finish and is simply redone,
+  overwriting its own folders, so a retry neither loses nor repeats output.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rill.functions.text import SPACE
+from rill.operators import lateness
+from rill.operators.dedup import first_arrivals
+from rill.operators.records import parse_id_lines
+from rill.operators.tokens import parse_timed_lines, tokenize
+from rill.operators.windows import flatten_window, window_column
+from rill.session import scratch_dir
+from rill.sources.lines import read_recorded_lines
+
+DELAY = "2 minutes"
+# The stop point of the first run: lines arriving before it.
+STOP_AT = dt.datetime(2019, 9, 5)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def last_progress(spark: SparkSession, work: str):
+    """``(run, max_time)`` of the latest finished run, or ``(0, None)``."""
+    path = f"{work}/progress"
+    if not _exists(spark, path):
+        return 0, None
+    row = spark.read.parquet(path).orderBy(F.col("run").desc()).first()
+    return row["run"], row["max_time"]
+
+
+def _commit(spark: SparkSession, work: str, run: int, max_time) -> None:
+    spark.createDataFrame([(run, max_time)], "run int, max_time timestamp") \
+        .write.mode("overwrite").parquet(f"{work}/progress/run={run}")
+
+
+def _window(lines: DataFrame, since, until) -> DataFrame:
+    batched = lateness.with_batch(lines, "arrival_ts")
+    if since is not None:
+        batched = batched.where(F.col(lateness.BATCH) >= F.lit(since).cast("timestamp"))
+    if until is not None:
+        batched = batched.where(F.col(lateness.BATCH) < F.lit(until).cast("timestamp"))
+    return batched
+
+
+def dedup_run(spark: SparkSession, lines: DataFrame, work: str, since=None, until=None) -> int:
+    """One run of the id de-duplication over arrival hours ``[since, until)``."""
+    run, initial_max = last_progress(spark, work)
+    run += 1
+    rows = parse_id_lines(_window(lines, since, until), keep=(lateness.BATCH, "value")) \
+        .where((F.size(F.split("value", ",")) >= 3) & F.col("ts").isNotNull())
+    passed = spark.read.parquet(f"{work}/state/ids") if run > 1 else None
+    out = first_arrivals(rows, "id", "ts", ["name"], DELAY, passed=passed, initial_max=initial_max)
+    out.write.mode("overwrite").parquet(f"{work}/out/run={run}")
+    emitted = spark.read.parquet(f"{work}/out/run={run}")
+    emitted.select("id").write.mode("overwrite").parquet(f"{work}/state/ids/run={run}")
+    seen = rows.agg(F.max("ts")).first()[0]
+    _commit(spark, work, run, max(t for t in (seen, initial_max) if t is not None)
+            if (seen or initial_max) else None)
+    return run
+
+
+def dedup_restart(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicate ids, stopping after the hours before ``STOP_AT`` and resuming."""
+    work = scratch_dir(spark, "dedup_restart")
+    lines = read_recorded_lines(spark, root, "id_lines")
+    dedup_run(spark, lines, work, until=STOP_AT)
+    dedup_run(spark, lines, work, since=STOP_AT)
+    return spark.read.parquet(f"{work}/out").select("id", "ts", "name")
+
+
+def window_counts_run(spark: SparkSession, lines: DataFrame, work: str, since=None, until=None,
+                      size: str = "10 minutes", slide: str = "2 minutes") -> int:
+    """One run of the append-mode window count over arrival hours ``[since, until)``.
+
+    Windows final by the run's closing watermark are appended to ``out``;
+    the counts of windows still open are carried to the next run.
+    """
+    run, initial_max = last_progress(spark, work)
+    run += 1
+    valid = _window(parse_timed_lines(lines), since, until).where(F.col("ts").isNotNull())
+    marks = lateness.batch_watermarks(valid, "ts", DELAY, initial_max=initial_max)
+    words = tokenize(lateness.attach_watermark(valid, marks), "words", SPACE,
+                     keep=["ts", lateness.WATERMARK])
+    windows = words.select(window_column("ts", size, slide).alias("window"), "word",
+                           lateness.WATERMARK)
+    open_ = F.col(lateness.WATERMARK).isNull() | (F.col("window.end") > F.col(lateness.WATERMARK))
+    counts = flatten_window(windows.where(open_).groupBy("window", "word").count())
+    if run > 1:
+        carried = spark.read.parquet(f"{work}/state/open/run={run - 1}")
+        counts = counts.unionByName(carried).groupBy("window_start", "window_end", "word") \
+                       .agg(F.sum("count").alias("count"))
+    seen = valid.agg(F.max("ts")).first()[0]
+    latest = max(t for t in (seen, initial_max) if t is not None) if (seen or initial_max) else None
+    if latest is None:
+        closing = F.lit(None).cast("timestamp")
+    else:
+        closing = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {DELAY}")
+    counts.where(F.col("window_end") <= closing).write.mode("overwrite") \
+          .parquet(f"{work}/out/run={run}")
+    counts.where(~F.coalesce(F.col("window_end") <= closing, F.lit(False))) \
+          .write.mode("overwrite").parquet(f"{work}/state/open/run={run}")
+    _commit(spark, work, run, latest)
+    return run
+
+
+def window_counts_to_files(spark: SparkSession, root: str) -> DataFrame:
+    """Append-mode 10/2-minute window counts written to Parquet in two runs."""
+    work = scratch_dir(spark, "window_counts_to_files")
+    lines = read_recorded_lines(spark, root, "timed_lines")
+    window_counts_run(spark, lines, work, until=STOP_AT)
+    window_counts_run(spark, lines, work, since=STOP_AT)
+    return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "word", "count")
