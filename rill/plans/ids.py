@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import lateness
-from rill.operators.dedup import first_arrivals
+from rill.operators.dedup import deduplicate, first_arrivals
 from rill.operators.records import parse_id_lines as _parse_id_lines
 from rill.operators.windows import windowed_count
 from rill.sources.lines import read_recorded_lines
+from rill.streaming.runner import run_available
 
 LINES = "id_lines"
 DELAY = "2 minutes"
@@ -41,3 +42,20 @@ def dedup_then_window_count(spark: SparkSession, root: str) -> DataFrame:
     """Passing ids per 10-minute tumbling event-time window."""
     passed = dedup_rows(_lines(spark, root))
     return windowed_count(passed, "ts", [], "10 minutes", name="n")
+
+
+def dedup_bounded_from(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """De-duplicate the id lines in the Parquet files of ``folder``, keeping state
+    only within the watermark; one micro-batch per file.
+
+    Once the watermark passes an id's event time plus the delay its state is
+    dropped, so the id may pass again: state stays bounded by the ids seen
+    within the delay.
+    """
+    schema = spark.read.parquet(folder).schema
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    rows = _parse_id_lines(lines, keep=()).where(
+        (F.size(F.split(lines["value"], ",")) >= 3) & F.col("ts").isNotNull())
+    run_available(deduplicate(rows, ["id"], "ts", DELAY, bounded_state=True),
+                  fmt="parquet", path=f"{work}/out", checkpoint=f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("id", "ts", "name")

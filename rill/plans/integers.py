@@ -10,6 +10,8 @@ from rill.operators import lateness
 from rill.operators.tokens import int_tokens as _int_tokens
 from rill.plans.word_counts import batch_ids
 from rill.sources.lines import read_recorded_lines
+from rill.streaming.runner import start
+from rill.streaming.sinks import batch_files, fan_out, table_overwrite
 
 LINES = "int_lines"
 
@@ -43,3 +45,32 @@ def int_last_batch_table(spark: SparkSession, root: str) -> DataFrame:
     last = rows.groupBy("batch_id").count() \
                .select(F.max("batch_id").over(Window.partitionBy()).alias("batch_id")).distinct()
     return rows.join(last, "batch_id").select("value")
+
+
+def integer_fan_out(root: str):
+    """``foreachBatch`` writer for integer tokens (``token, value``).
+
+    Invalid tokens go to ``<root>/quarantine/<batch_id>``; a batch with at
+    least one valid integer writes them to ``<root>/batches/<batch_id>`` as
+    JSON and replaces the table ``<root>/table``; a batch without one writes
+    nothing.  The batch is cached once for all writes and released after.
+    """
+    deliver = fan_out(batch_files(f"{root}/batches", "json"), table_overwrite(f"{root}/table"))
+
+    def write(tokens: DataFrame, batch_id: int) -> None:
+        tokens.persist()
+        try:
+            invalid = tokens.where(F.col("value").isNull()).select("token")
+            if not invalid.isEmpty():
+                invalid.write.mode("overwrite").json(f"{root}/quarantine/{batch_id}")
+            deliver(tokens.where(F.col("value").isNotNull()).select("value"), batch_id)
+        finally:
+            tokens.unpersist()
+    return write
+
+
+def run_integer_fan_out(lines: DataFrame, root: str, trigger: dict | None = None):
+    """Start the fan-out job on a stream of integer lines (``value`` text)."""
+    tokens = _int_tokens(lines, keep=(), pos=None).select("token", "value")
+    return start(tokens, foreach_batch=integer_fan_out(root), checkpoint=f"{root}/checkpoint",
+                 mode="append", trigger=trigger)

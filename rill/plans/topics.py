@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rill.functions.text import SPACE, decode_utf8
 from rill.operators.aggregates import count_by
 from rill.operators.tokens import tokenize
+from rill.streaming.runner import run_available
+from rill.streaming.sinks import table_overwrite
 from rill.sources.topic import (
     RECORD_COLUMNS,
     decode_records,
@@ -85,3 +87,33 @@ def topic_event_window_count(spark: SparkSession, root: str) -> DataFrame:
 def topic_word_count_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per word, the largest count among the published ``word,count`` messages."""
     return topic_word_count_stream(spark, root)
+
+
+def mark_tail_start(spark: SparkSession, log_folder: str, work: str) -> DataFrame:
+    """Record the latest offsets of every partition when the tail job starts.
+
+    One row per topic partition; later records (higher offsets) are the ones
+    the job counts, as a subscription from the latest offsets would.
+    """
+    start = partition_offsets(spark.read.parquet(log_folder)) \
+        .select("topic", "partition", F.col("latest").alias("start_offset"))
+    start.write.mode("overwrite").parquet(f"{work}/start")
+    return spark.read.parquet(f"{work}/start")
+
+
+def run_tail_word_count(spark: SparkSession, log_folder: str, work: str,
+                        topic: str = TOPIC) -> DataFrame:
+    """Word count of the records that arrived after ``mark_tail_start``.
+
+    The start offsets (one row per partition) join the stream of the log;
+    complete mode replaces the result table each batch.
+    """
+    schema = spark.read.parquet(log_folder).schema
+    log = spark.readStream.schema(schema).parquet(log_folder)
+    start = spark.read.parquet(f"{work}/start")
+    records = offset_range(log, topic).join(start, ["topic", "partition"], "left") \
+        .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
+    counts = count_by(topic_words(records), "word")
+    run_available(counts, foreach_batch=table_overwrite(f"{work}/table"),
+                  checkpoint=f"{work}/checkpoint", mode="complete")
+    return spark.read.parquet(f"{work}/table")

@@ -1,0 +1,32 @@
+"""A job stopped midway and resumed gives what one uninterrupted run gives."""
+
+import collections
+import datetime as dt
+import os
+
+from rill.plans import event_time, ids, resumable
+from rill.sources.lines import read_recorded_lines
+
+STOP = dt.datetime(2019, 9, 5)
+
+
+def test_dedup_resumes(spark, data_dir, work_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    lines = read_recorded_lines(spark, root, "id_lines")
+    resumable.dedup_run(spark, lines, work_dir, until=STOP)
+    assert resumable.last_progress(spark, work_dir)[0] == 1
+    resumable.dedup_run(spark, lines, work_dir, since=STOP)
+    resumed = spark.read.parquet(f"{work_dir}/out").collect()
+    whole = ids.dedup_ids(spark, root).collect()
+    assert sorted(r.id for r in resumed) == sorted(r.id for r in whole)
+
+
+def test_window_counts_resume(spark, data_dir, work_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    lines = read_recorded_lines(spark, root, "timed_lines")
+    resumable.window_counts_run(spark, lines, work_dir, until=STOP)
+    resumable.window_counts_run(spark, lines, work_dir, since=STOP)
+    resumed = collections.Counter(tuple(r) for r in spark.read.parquet(f"{work_dir}/out")
+                                  .select("window_start", "window_end", "word", "count").collect())
+    whole = collections.Counter(tuple(r) for r in event_time.window_count_append(spark, root).collect())
+    assert resumed == whole
