@@ -86,10 +86,9 @@ def join_streams_inner_watermarked(spark: SparkSession, root: str) -> DataFrame:
 
 def interval_join_left(spark: SparkSession, root: str) -> DataFrame:
     """Left interval join ``ts1 <= ts2 <= ts1 + 1 minute`` of watermarked streams."""
-    keep = (lateness.BATCH,)
-    left = sightings(spark, root, keep).withColumnRenamed("name", "name1")
-    right = age_events(spark, root, keep).withColumnRenamed("name", "name2")
-    joined = replayed_interval_join(left, right, ("name1", "name2"), ("ts1", "ts2"),
+    left = sightings(spark, root, ("line_id", lateness.BATCH)).withColumnRenamed("name", "name1")
+    right = age_events(spark, root, (lateness.BATCH,)).withColumnRenamed("name", "name2")
+    joined = replayed_interval_join(left, right, ("name1", "name2"), ("ts1", "ts2"), "line_id",
                                     upper="1 minute", delay=DELAY)
     return joined.select("name1", "sex", "ts1", "name2", "age", "ts2")
 
