@@ -8,6 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampType,
+)
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The exact textual form of an event time; the calendar check is Spark's
@@ -43,6 +52,38 @@ def to_int32(text: Column | str, signed: bool = False, trim: bool = False) -> Co
     return F.when(text.rlike(shape), text.try_cast("int"))
 
 
+def to_int64(text: Column | str, trim: bool = True) -> Column:
+    """Parse an optionally signed decimal integer of 64-bit range, else null."""
+    text = _col(text)
+    if trim:
+        text = F.trim(text)
+    return F.when(text.rlike(SIGNED_INT), text.try_cast("bigint"))
+
+
+def typed_field(text: Column | str, data_type: DataType) -> Column:
+    """Convert field text to a declared type; text that does not fit gives null.
+
+    Integers take an optional sign and surrounding spaces, timestamps the
+    exact ``yyyy-MM-dd HH:mm:ss`` form, booleans ``true``/``false`` in any
+    case; strings are kept as written.
+    """
+    text = _col(text)
+    if isinstance(data_type, StringType):
+        return text
+    if isinstance(data_type, IntegerType):
+        return to_int32(text, signed=True, trim=True)
+    if isinstance(data_type, LongType):
+        return to_int64(text)
+    if isinstance(data_type, TimestampType):
+        return to_event_time(text)
+    if isinstance(data_type, DoubleType):
+        return F.trim(text).try_cast("double")
+    if isinstance(data_type, BooleanType):
+        low = F.lower(F.trim(text))
+        return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    return text.try_cast(data_type)
+
+
 def field(fields: Column | str, i: int) -> Column:
     """Zero-based field ``i`` of an array, null when the array is shorter."""
     return F.get(_col(fields), i)

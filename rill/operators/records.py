@@ -1,8 +1,8 @@
 """Typed records from delimited, CSV and JSON lines.
 
-Fields are addressed by position.  Parsing never fails the job: a missing or
-invalid field becomes null, and ``rill.operators.quarantine`` lists the
-lines that do not fit so they can be set aside visibly.
+Fields are addressed by position.  By default parsing never fails the job: a
+missing or invalid field becomes null, and ``rill.operators.quarantine``
+lists the lines that do not fit so they can be set aside visibly.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rill.functions.parse import csv_fields, field, to_event_time, to_int32
+from rill.functions.parse import csv_fields, field, to_event_time, to_int32, typed_field
 
+PERSON_CSV_SCHEMA = "name string, age int, sex string"
 PERSON_JSON_SCHEMA = "name string, age bigint, sex string"
 BLANK = r"^\s*$"
 
@@ -23,9 +24,13 @@ def is_blank(col: str = "value") -> Column:
     return F.col(col).rlike(BLANK)
 
 
+def _schema(schema: StructType | str) -> StructType:
+    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+
+
 def parse_delimited(df: DataFrame, fields: list[tuple[str, str]], col: str = "value",
                     sep: str = ",", min_fields: int | None = None,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), on_error: str = "null") -> DataFrame:
     """Typed columns by position from ``sep``-delimited lines.
 
     ``fields`` lists ``(name, kind)`` with kind ``text`` (kept as written),
@@ -33,9 +38,14 @@ def parse_delimited(df: DataFrame, fields: list[tuple[str, str]], col: str = "va
     trimmed) or ``time`` (``yyyy-MM-dd HH:mm:ss`` UTC).  Missing fields are
     null and extra fields are ignored.  With ``min_fields`` shorter lines are
     dropped.
+
+    ``on_error`` decides what a line with a missing or invalid field does:
+    ``"null"`` keeps it with nulls, ``"drop"`` skips it and ``"fail"`` stops
+    the job with an error naming the line.
     """
     parts = F.split(F.col(col), sep)
     cols = []
+    bad = F.size(parts) < len(fields)
     for i, (name, kind) in enumerate(fields):
         raw = field(parts, i)
         if kind == "int":
@@ -46,11 +56,20 @@ def parse_delimited(df: DataFrame, fields: list[tuple[str, str]], col: str = "va
             value = to_event_time(raw)
         else:
             value = raw
+        if kind != "text":
+            bad = bad | (raw.isNotNull() & value.isNull())
         cols.append(value.alias(name))
-    out = df.select(*keep, *cols, F.size(parts).alias("_n"))
+    out = df.select(*keep, *cols, F.size(parts).alias("_n"), bad.alias("_bad"), F.col(col).alias("_line"))
     if min_fields:
         out = out.where(F.col("_n") >= min_fields)
-    return out.drop("_n")
+    if on_error == "drop":
+        out = out.where(~F.col("_bad"))
+    elif on_error == "fail":
+        out = out.where(F.when(F.col("_bad"), F.raise_error(
+            F.concat(F.lit("malformed line: "), F.col("_line")))).otherwise(F.lit(True)))
+    elif on_error != "null":
+        raise ValueError(f"on_error must be null, drop or fail, not {on_error!r}")
+    return out.drop("_n", "_bad", "_line")
 
 
 def parse_id_lines(df: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -70,19 +89,28 @@ def parse_person_lines(df: DataFrame, second: tuple[str, str], keep: tuple[str,
     return parsed.where(F.col(time_col).isNotNull())
 
 
+def parse_csv_records(df: DataFrame, schema: StructType | str, col: str = "value",
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Headerless CSV lines typed by position under a declared schema.
+
+    Fields split at commas outside double quotes and lose their quotes;
+    blank lines give no row; missing fields are null, extra fields are
+    ignored, and a field that does not fit its type is null (see
+    ``typed_field``).  Nothing is inferred.
+    """
+    fields = csv_fields(F.col(col))
+    cols = [typed_field(field(fields, i), f.dataType).alias(f.name)
+            for i, f in enumerate(_schema(schema).fields)]
+    return df.where(~is_blank(col)).select(*keep, *cols)
+
+
 def parse_csv_people(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Headerless CSV person lines in the declared order ``name, age, sex``.
 
-    Quoted fields may hold commas; blank lines give no row; ``age`` is a
-    32-bit integer or null.  A file written as ``name, sex, age`` therefore
-    reads with a null age and the age text in ``sex``.
+    ``age`` is a 32-bit integer or null, so a file written as
+    ``name, sex, age`` reads with a null age and the age text in ``sex``.
     """
-    fields = csv_fields(F.col(col))
-    return (df.where(~is_blank(col))
-              .select(*keep,
-                      field(fields, 0).alias("name"),
-                      to_int32(field(fields, 1), signed=True, trim=True).alias("age"),
-                      field(fields, 2).alias("sex")))
+    return parse_csv_records(df, PERSON_CSV_SCHEMA, col, keep)
 
 
 def json_object_ok(col: str = "value") -> Column:
@@ -91,18 +119,25 @@ def json_object_ok(col: str = "value") -> Column:
     return keys.isNotNull() & F.rtrim(F.col(col)).endswith("}")
 
 
-def parse_json_people(df: DataFrame, col: str = "value", keep: tuple[str, ...] = (),
-                      schema: str = PERSON_JSON_SCHEMA) -> DataFrame:
-    """JSON-lines person records under a declared schema.
+def parse_json_records(df: DataFrame, schema: StructType | str, col: str = "value",
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """JSON lines typed under a declared schema, one row per non-blank line.
 
-    Keys match exactly; an ``age`` that is not a JSON integer in 64-bit range
-    is null; a line that is not one JSON object gives a row of nulls.
+    Keys match exactly and others are ignored; a value that does not fit its
+    field's type is null; a line that is not one JSON object (trailing text
+    included) gives a row of nulls.
     """
-    parsed = F.from_json(F.col(col), schema)
-    names = [f.split()[0] for f in schema.split(",")]
+    struct = _schema(schema)
+    parsed = F.from_json(F.col(col), struct)
     return (df.where(~is_blank(col))
               .select(*keep, F.when(json_object_ok(col), parsed).alias("_r"))
-              .select(*keep, *[F.col(f"_r.{n}").alias(n) for n in names]))
+              .select(*keep, *[F.col(f"_r.{f.name}").alias(f.name) for f in struct.fields]))
+
+
+def parse_json_people(df: DataFrame, col: str = "value", keep: tuple[str, ...] = (),
+                      schema: str = PERSON_JSON_SCHEMA) -> DataFrame:
+    """JSON-lines person records: ``age`` is null unless a JSON integer in 64-bit range."""
+    return parse_json_records(df, schema, col, keep)
 
 
 def filter_records(df: DataFrame, predicate: Column | str, field_name: str,

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.operators.records import parse_csv_people, parse_json_people
+from pyspark.sql.types import StructType
+
+from rill.operators.records import (
+    parse_csv_people,
+    parse_csv_records,
+    parse_json_people,
+    parse_json_records,
+)
 
 
 def _lines(spark: SparkSession, path: str, stream: bool,
@@ -22,6 +29,27 @@ def _lines(spark: SparkSession, path: str, stream: bool,
     return reader.text(path)
 
 
+def read_csv_stream(spark: SparkSession, path: str, schema: StructType | str,
+                    stream: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Headerless CSV files under ``path`` typed by the declared ``schema``.
+
+    Partition columns found in ``key=value`` folders follow the declared ones.
+    """
+    lines = _lines(spark, path, stream, max_files_per_trigger)
+    extra = tuple(c for c in lines.columns if c != "value")
+    parsed = parse_csv_records(lines, schema, keep=extra)
+    return parsed.select(*[c for c in parsed.columns if c not in extra], *extra)
+
+
+def read_json_stream(spark: SparkSession, path: str, schema: StructType | str,
+                     stream: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """JSON-lines files under ``path`` typed by the declared ``schema``."""
+    lines = _lines(spark, path, stream, max_files_per_trigger)
+    extra = tuple(c for c in lines.columns if c != "value")
+    parsed = parse_json_records(lines, schema, keep=extra)
+    return parsed.select(*[c for c in parsed.columns if c not in extra], *extra)
+
+
 def read_csv_people(spark: SparkSession, path: str, stream: bool = True,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows ``name string, age int, sex string`` (plus any partition columns)."""

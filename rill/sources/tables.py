@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def static_table(spark: SparkSession, rows_or_path, schema=None) -> DataFrame:
+    """The bounded side of an enrichment join: rows in memory or a Parquet path."""
+    if isinstance(rows_or_path, str):
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(rows_or_path)
+    return spark.createDataFrame(rows_or_path, schema)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

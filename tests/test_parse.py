@@ -115,3 +115,25 @@ def test_bad_timed_lines(spark):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     bad = {r.value for r in df.where(bad_timed_line()).collect()}
     assert bad == {"no comma", "2019-09-31 10:00:00,x", ",x"}
+
+
+def test_on_error_policies(spark):
+    lines = ["1,2019-09-14 11:50:00,5", "2,bad,6", "3,2019-09-14 11:51:00"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    fields = [("id", "text"), ("ts", "time"), ("n", "int")]
+    assert len(parse_delimited(df, fields).collect()) == 3
+    assert [r.id for r in parse_delimited(df, fields, on_error="drop").collect()] == ["1"]
+    import pytest
+    with pytest.raises(Exception, match="malformed line"):
+        parse_delimited(df, fields, on_error="fail").collect()
+
+
+def test_declared_schema_types(spark):
+    from rill.operators.records import parse_csv_records, parse_json_records
+    df = spark.createDataFrame([("x, -7 ,9999999999,2019-09-14 11:50:00,TRUE,1.5",), ("",)], "value string")
+    r = parse_csv_records(df, "s string, i int, l bigint, t timestamp, b boolean, d double").collect()
+    assert len(r) == 1
+    assert (r[0].s, r[0].i, r[0].l, r[0].b, r[0].d) == ("x", -7, 9999999999, True, 1.5)
+    assert r[0].t is not None
+    j = spark.createDataFrame([('{"a": 1, "b": "z"}',), ('{"a": "1"}',)], "value string")
+    assert [tuple(x) for x in parse_json_records(j, "a bigint, b string").collect()] == [(1, "z"), (None, None)]
