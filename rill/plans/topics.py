@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rill.functions.text import SPACE, decode_utf8
 from rill.operators.aggregates import count_by
 from rill.operators.tokens import tokenize
+from rill.session import scratch_dir
 from rill.streaming.runner import run_available
-from rill.streaming.sinks import table_overwrite
+from rill.streaming.sinks import table_overwrite, topic_log_writer, topic_message
 from rill.sources.topic import (
     RECORD_COLUMNS,
     decode_records,
@@ -84,9 +85,39 @@ def topic_event_window_count(spark: SparkSession, root: str) -> DataFrame:
     return counts.where(F.col("window_end") <= F.lit(last).cast("timestamp") - F.expr("INTERVAL 2 minutes"))
 
 
+def publish_topic_word_counts(spark: SparkSession, root: str, work: str,
+                              out_topic: str = "word-counts") -> DataFrame:
+    """Stream topic ``lines``, count words and publish ``word,count`` messages.
+
+    Update mode: each micro-batch publishes one unkeyed message per word it
+    changed, carrying the running total, to a topic log under ``work``; the
+    checkpoint lets a restart resume without recounting.
+    """
+    log = read_topic_log(spark, root, LOG, stream=True)
+    counts = count_by(topic_words(offset_range(log, TOPIC)), "word")
+    messages = topic_message(counts, ["word", "count"])
+    run_available(messages, foreach_batch=topic_log_writer(f"{work}/topic", out_topic),
+                  checkpoint=f"{work}/checkpoint", mode="update")
+    return spark.read.parquet(f"{work}/topic")
+
+
+def latest_counts(messages: DataFrame) -> DataFrame:
+    """What a reader derives from ``word,count`` messages: the largest count per word.
+
+    The word is the text before the last comma, so words holding commas
+    survive; messages may repeat after a redelivery.
+    """
+    text = decode_utf8("value")
+    cut = F.length(text) - F.locate(",", F.reverse(text))
+    parsed = messages.select(F.substring(text, F.lit(1), cut).alias("word"),
+                             F.substring_index(text, ",", -1).try_cast("bigint").alias("count"))
+    return parsed.groupBy("word").agg(F.max("count").alias("count"))
+
+
 def topic_word_count_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per word, the largest count among the published ``word,count`` messages."""
-    return topic_word_count_stream(spark, root)
+    work = scratch_dir(spark, "topic_word_counts")
+    return latest_counts(publish_topic_word_counts(spark, root, work))
 
 
 def mark_tail_start(spark: SparkSession, log_folder: str, work: str) -> DataFrame:
