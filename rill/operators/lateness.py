@@ -80,9 +80,12 @@ def joint_watermarks(left: DataFrame, left_time: str, right: DataFrame, right_ti
          - _interval(delay)).alias(WATERMARK))
 
 
-def final_watermark(df: DataFrame, time_col: str, delay: str = "2 minutes") -> DataFrame:
-    """One row: the watermark after the last batch (largest time minus ``delay``)."""
-    return df.agg((F.max(time_col) - _interval(delay)).alias("final_watermark"))
+def final_watermark(df: DataFrame, time_col: str, delay: str = "2 minutes") -> Column:
+    """The watermark after the last batch: the largest time minus ``delay``.
+
+    A scalar subquery, so it stays part of the lazy plan.
+    """
+    return df.select(F.max(time_col) - _interval(delay)).scalar()
 
 
 def attach_watermark(df: DataFrame, watermarks: DataFrame, batch_col: str = BATCH) -> DataFrame:

@@ -67,11 +67,7 @@ def window_count_update_late(spark: SparkSession, root: str) -> DataFrame:
 def window_count_append(spark: SparkSession, root: str) -> DataFrame:
     """Append-mode window counts: windows final by the last watermark, once each."""
     counts, valid = admitted_window_words(_lines(spark, root))
-    last = valid.agg(F.max("ts")).first()[0]
-    if last is None:
-        return counts.limit(0)
-    final = F.lit(last).cast("timestamp") - F.expr(f"INTERVAL {DELAY}")
-    return counts.where(F.col("window_end") <= final)
+    return counts.where(F.col("window_end") <= lateness.final_watermark(valid, "ts", DELAY))
 
 
 def late_line_audit(spark: SparkSession, root: str, size: str = SIZE,

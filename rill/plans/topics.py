@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rill.functions.text import SPACE, decode_utf8
 from rill.operators.aggregates import count_by
+from rill.operators.lateness import final_watermark
 from rill.operators.tokens import tokenize
+from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
 from rill.streaming.runner import run_available
 from rill.streaming.sinks import table_overwrite, topic_log_writer, topic_message
@@ -76,13 +78,8 @@ def topic_event_window_count(spark: SparkSession, root: str) -> DataFrame:
     """
     records = offset_range(_log(spark, root), TOPIC)
     words = topic_words(records, keep=("timestamp",))
-    last = records.agg(F.max("timestamp")).first()[0]
-    counts = (words.groupBy(F.window("timestamp", "10 minutes", "2 minutes"), "word").count()
-                   .select(F.col("window.start").alias("window_start"),
-                           F.col("window.end").alias("window_end"), "word", "count"))
-    if last is None:
-        return counts.limit(0)
-    return counts.where(F.col("window_end") <= F.lit(last).cast("timestamp") - F.expr("INTERVAL 2 minutes"))
+    counts = windowed_count(words, "timestamp", ["word"], "10 minutes", "2 minutes")
+    return counts.where(F.col("window_end") <= final_watermark(records, "timestamp", "2 minutes"))
 
 
 def publish_topic_word_counts(spark: SparkSession, root: str, work: str,
