@@ -48,20 +48,24 @@ def topic_log_writer(path: str, topic: str, partitions: int = 8) -> BatchWriter:
     """Append each batch's ``key``/``value`` messages to a Parquet topic log.
 
     The log has the connector's record layout.  Keyed messages go to the
-    partition of their key's hash, unkeyed ones spread over all partitions.
-    Offsets increase with the batch id; the batch's rows are numbered within
-    their partition, and a replayed batch overwrites its own folder.
+    partition of their key's hash (so one key's messages stay in order in
+    one partition); unkeyed ones spread over all partitions.  Each log
+    partition is appended by one task per batch, like a partition leader:
+    its offsets are ``batch_id * 2**33`` plus the message's position in
+    that task, unique and increasing within the partition.  A replayed
+    batch overwrites its own folder with the same records.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = F.when(F.col("key").isNull(), F.pmod(F.rand() * 1e9, F.lit(partitions)).cast("int")) \
-                .otherwise(F.pmod(F.hash("key"), F.lit(partitions)))
-        records = (batch.select("key", "value")
-                        .withColumn("partition", part)
+        part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("value", F.rand(batch_id)),
+                                                       F.lit(partitions)))
+        part = part.otherwise(F.pmod(F.hash("key"), F.lit(partitions))).cast("int")
+        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        records = (batch.select("key", "value").withColumn("partition", part)
+                        .repartition(partitions, "partition")
                         .withColumn("topic", F.lit(topic))
+                        .withColumn("offset", F.lit(batch_id).cast("bigint") * F.lit(1 << 33) + position)
                         .withColumn("timestamp", F.current_timestamp())
-                        .withColumn("timestampType", F.lit(1))
-                        .withColumn("offset", (F.lit(batch_id) * F.lit(1 << 32)
-                                               + F.monotonically_increasing_id() % F.lit(1 << 32))))
+                        .withColumn("timestampType", F.lit(1)))
         (records.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
                 .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
     return write

@@ -93,6 +93,21 @@ def test_topic_log_messages(spark, work_dir):
     assert log.select("partition", "offset").distinct().count() == 3
 
 
+def test_topic_log_offsets_unique_per_partition(spark, work_dir):
+    feed = LineFeed(f"{work_dir}/in")
+    for i in range(6):
+        feed.add(*[f"w{i}-{j}" for j in range(50)], "hot", "hot")
+    lines = read_lines(spark, feed.root)
+    messages = topic_message(lines.withColumn("k", F.when(F.col("value") == "hot", F.lit("h"))),
+                             ["value"], key_col="k")
+    run_available(messages, foreach_batch=topic_log_writer(f"{work_dir}/log", "out", partitions=3),
+                  checkpoint=f"{work_dir}/ck")
+    log = spark.read.parquet(f"{work_dir}/log")
+    assert log.count() == 312
+    assert log.select("partition", "offset").distinct().count() == 312
+    assert log.where(F.col("key").isNotNull()).select("partition").distinct().count() == 1
+
+
 def test_upsert_rewrites_present_keys(spark):
     table = spark.createDataFrame([(1,), (2,)], "id bigint")
     batch = spark.createDataFrame([(2,), (3,), (3,)], "value int")
