@@ -10,7 +10,7 @@ from rill.operators.dedup import deduplicate, first_arrivals
 from rill.operators.records import parse_id_lines as _parse_id_lines
 from rill.operators.windows import windowed_count
 from rill.sources.lines import read_recorded_lines
-from rill.streaming.runner import run_available
+from rill.streaming.runner import cluster_parallelism, run_available
 
 LINES = "id_lines"
 DELAY = "2 minutes"
@@ -57,5 +57,6 @@ def dedup_bounded_from(spark: SparkSession, folder: str, work: str) -> DataFrame
     rows = _parse_id_lines(lines, keep=()).where(
         (F.size(F.split(lines["value"], ",")) >= 3) & F.col("ts").isNotNull())
     run_available(deduplicate(rows, ["id"], "ts", DELAY, bounded_state=True),
-                  fmt="parquet", path=f"{work}/out", checkpoint=f"{work}/checkpoint")
+                  fmt="parquet", path=f"{work}/out", checkpoint=f"{work}/checkpoint",
+                  state_partitions=cluster_parallelism(rows))
     return spark.read.parquet(f"{work}/out").select("id", "ts", "name")

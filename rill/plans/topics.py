@@ -11,7 +11,7 @@ from rill.operators.lateness import final_watermark
 from rill.operators.tokens import tokenize
 from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
-from rill.streaming.runner import run_available
+from rill.streaming.runner import cluster_parallelism, run_available
 from rill.streaming.sinks import table_overwrite, topic_log_writer, topic_message
 from rill.sources.topic import (
     RECORD_COLUMNS,
@@ -94,7 +94,8 @@ def publish_topic_word_counts(spark: SparkSession, root: str, work: str,
     counts = count_by(topic_words(offset_range(log, TOPIC)), "word")
     messages = topic_message(counts, ["word", "count"])
     run_available(messages, foreach_batch=topic_log_writer(f"{work}/topic", out_topic),
-                  checkpoint=f"{work}/checkpoint", mode="update")
+                  checkpoint=f"{work}/checkpoint", mode="update",
+                  state_partitions=cluster_parallelism(messages))
     return spark.read.parquet(f"{work}/topic")
 
 
@@ -143,5 +144,6 @@ def run_tail_word_count(spark: SparkSession, log_folder: str, work: str,
         .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
     counts = count_by(topic_words(records), "word")
     run_available(counts, foreach_batch=table_overwrite(f"{work}/table"),
-                  checkpoint=f"{work}/checkpoint", mode="complete")
+                  checkpoint=f"{work}/checkpoint", mode="complete",
+                  state_partitions=cluster_parallelism(counts))
     return spark.read.parquet(f"{work}/table")

@@ -16,7 +16,7 @@ from rill.operators.tokens import tokenize
 from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
 from rill.sources.lines import read_recorded_lines, stamp_arrival
-from rill.streaming.runner import run_available
+from rill.streaming.runner import cluster_parallelism, run_available
 from rill.streaming.sinks import publish_table
 
 LINES = "word_lines"
@@ -135,7 +135,8 @@ def publish_word_counts(spark: SparkSession, lines_stream: DataFrame, name: str,
     """
     counts = word_count(lines_stream, sep)
     run_available(counts, foreach_batch=publish_table(name, f"{root}/table", spark),
-                  checkpoint=f"{root}/checkpoint", mode="complete")
+                  checkpoint=f"{root}/checkpoint", mode="complete",
+                  state_partitions=cluster_parallelism(counts))
     return spark.table(name)
 
 

@@ -20,13 +20,29 @@ def start(df: DataFrame, *, fmt: str | None = None, path: str | None = None,
           checkpoint: str | None = None, mode: str = "append",
           trigger: dict | None = None, query_name: str | None = None,
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
-          foreach=None, options: dict[str, str] | None = None) -> StreamingQuery:
+          foreach=None, options: dict[str, str] | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Start ``df`` on a sink.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword dict, for example
     ``{"processingTime": "1 second"}`` (the default for long-running jobs)
     or ``{"availableNow": True}`` for bounded runs.
+
+    ``state_partitions`` sets the number of shuffle partitions, and so of
+    state store partitions, of a new stateful query.  It is recorded in the
+    checkpoint at the first start and kept on every restart; the session's
+    own setting is restored once the query has started.
     """
+    if state_partitions:
+        conf = df.sparkSession.conf
+        previous = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            return start(df, fmt=fmt, path=path, checkpoint=checkpoint, mode=mode,
+                         trigger=trigger, query_name=query_name, foreach_batch=foreach_batch,
+                         foreach=foreach, options=options)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", previous)
     writer = df.writeStream.outputMode(mode)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
@@ -62,6 +78,12 @@ def run_available(df: DataFrame, *, timeout: float | None = None, **kwargs) -> S
     return query
 
 
+def cluster_parallelism(df: DataFrame) -> int:
+    """The cluster's default parallelism: a state partition count that keeps
+    every core busy with state updates."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Wait until a running query has processed all available input."""
     query.processAllAvailable()
