@@ -99,12 +99,7 @@ def replayed_interval_join(left: DataFrame, right: DataFrame, keys: tuple[str, s
     kept_left = lateness.drop_late(left, times[0], marks, batch_col).drop(batch_col, lateness.WATERMARK)
     kept_right = lateness.drop_late(right, times[1], marks, batch_col).drop(batch_col, lateness.WATERMARK)
     pairs = interval_pairs(kept_left, kept_right, keys, times, lower, upper)
-    # The final watermark: scalar subqueries over both inputs, null (nothing
-    # evicted) until both sides have a time.
-    last_left = left.select(F.max(times[0])).scalar()
-    last_right = right.select(F.max(times[1])).scalar()
-    final = F.when(last_left.isNotNull() & last_right.isNotNull(),
-                   F.least(last_left, last_right) - F.expr(f"INTERVAL {delay}"))
+    final = lateness.joint_closing_watermark(marks, delay)
     evicted = (F.col(times[0]) + F.expr(f"INTERVAL {upper}")) < final
     unmatched = kept_left.where(evicted).join(pairs.select(left_id), left_id, "left_anti")
     padded = unmatched.select(*kept_left.columns,

@@ -49,7 +49,8 @@ def batch_maxima(df: DataFrame, time_col: str, batch_col: str = BATCH,
 
 def batch_watermarks(df: DataFrame, time_col: str, delay: str = "2 minutes",
                      batch_col: str = BATCH, initial_max=None) -> DataFrame:
-    """``(batch, watermark)``: the largest event time of earlier batches minus ``delay``.
+    """``(batch, watermark, max_time)``: per batch, the largest event time of
+    earlier batches minus ``delay``, and the batch's own largest time.
 
     The first batch (and any batch before a valid time was seen) has a null
     watermark, so nothing in it is late.  ``initial_max`` is the largest
@@ -60,7 +61,7 @@ def batch_watermarks(df: DataFrame, time_col: str, delay: str = "2 minutes",
     seen = F.max("max_time").over(earlier)
     if initial_max is not None:
         seen = F.greatest(seen, F.lit(initial_max).cast("timestamp"))
-    return per_batch.select(batch_col, (seen - _interval(delay)).alias(WATERMARK))
+    return per_batch.select(batch_col, (seen - _interval(delay)).alias(WATERMARK), "max_time")
 
 
 def joint_watermarks(left: DataFrame, left_time: str, right: DataFrame, right_time: str,
@@ -68,7 +69,8 @@ def joint_watermarks(left: DataFrame, left_time: str, right: DataFrame, right_ti
     """Watermarks of a two-input stream: the smaller of the two sides' watermarks.
 
     A side that has not delivered a valid time yet has no watermark, and the
-    joint watermark stays null until both sides have one.
+    joint watermark stays null until both sides have one.  The rows also
+    carry each side's largest time in the batch (``lmax``, ``rmax``).
     """
     lm = batch_maxima(left, left_time, batch_col, "lmax")
     rm = batch_maxima(right, right_time, batch_col, "rmax")
@@ -77,7 +79,7 @@ def joint_watermarks(left: DataFrame, left_time: str, right: DataFrame, right_ti
     return both.select(
         batch_col,
         (F.least(F.max("lmax").over(earlier), F.max("rmax").over(earlier))
-         - _interval(delay)).alias(WATERMARK))
+         - _interval(delay)).alias(WATERMARK), "lmax", "rmax")
 
 
 def final_watermark(df: DataFrame, time_col: str, delay: str = "2 minutes") -> Column:
@@ -88,9 +90,26 @@ def final_watermark(df: DataFrame, time_col: str, delay: str = "2 minutes") -> C
     return df.select(F.max(time_col) - _interval(delay)).scalar()
 
 
+def closing_watermark(watermarks: DataFrame, delay: str = "2 minutes") -> Column:
+    """The watermark after the last batch, from a ``batch_watermarks`` table.
+
+    It reads the same per-batch maxima as the watermarks themselves, so the
+    input is scanned for them once.
+    """
+    return watermarks.select(F.max("max_time") - _interval(delay)).scalar()
+
+
+def joint_closing_watermark(watermarks: DataFrame, delay: str = "2 minutes") -> Column:
+    """The final watermark of a two-input stream, from ``joint_watermarks``:
+    null (nothing is ever evicted) unless both sides delivered a time."""
+    maxima = watermarks.select(F.max("lmax").alias("l"), F.max("rmax").alias("r"))
+    return maxima.select(F.when(F.col("l").isNotNull() & F.col("r").isNotNull(),
+                                F.least("l", "r") - _interval(delay))).scalar()
+
+
 def attach_watermark(df: DataFrame, watermarks: DataFrame, batch_col: str = BATCH) -> DataFrame:
     """Add each row's batch watermark (join on the tiny per-batch table)."""
-    return df.join(watermarks, batch_col, "left")
+    return df.join(watermarks.select(batch_col, WATERMARK), batch_col, "left")
 
 
 def on_time(time_col: str, watermark_col: str = WATERMARK) -> Column:

@@ -40,7 +40,7 @@ def event_window_count_sorted(spark: SparkSession, root: str) -> DataFrame:
 
 def admitted_window_words(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
                           delay: str = DELAY) -> tuple[DataFrame, DataFrame]:
-    """Window counts of words admitted by a watermarked stream, and the valid lines.
+    """Window counts of words admitted by a watermarked stream, and the batch watermarks.
 
     Lines are replayed one micro-batch per arrival hour.  A word counts in
     each of its windows whose end is after the watermark of its batch; in a
@@ -55,7 +55,7 @@ def admitted_window_words(lines: DataFrame, size: str = SIZE, slide: str = SLIDE
                            lateness.WATERMARK)
     open_ = F.col(lateness.WATERMARK).isNull() | (F.col("window.end") > F.col(lateness.WATERMARK))
     counts = windows.where(open_).groupBy("window", "word").count()
-    return flatten_window(counts), valid
+    return flatten_window(counts), marks
 
 
 def window_count_update_late(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +66,8 @@ def window_count_update_late(spark: SparkSession, root: str) -> DataFrame:
 
 def window_count_append(spark: SparkSession, root: str) -> DataFrame:
     """Append-mode window counts: windows final by the last watermark, once each."""
-    counts, valid = admitted_window_words(_lines(spark, root))
-    return counts.where(F.col("window_end") <= lateness.final_watermark(valid, "ts", DELAY))
+    counts, marks = admitted_window_words(_lines(spark, root))
+    return counts.where(F.col("window_end") <= lateness.closing_watermark(marks, DELAY))
 
 
 def late_line_audit(spark: SparkSession, root: str, size: str = SIZE,

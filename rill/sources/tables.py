@@ -17,18 +17,36 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one file with one row group is read by a single
+    task, and everything fused into that scan (parsing, tokenising, partial
+    aggregation) would run on one core.  Such a scan is redistributed
+    round-robin; a large input already has enough partitions and is left
+    alone, so no shuffle is added where it would cost.  Filters and column
+    pruning still reach the scan below the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str, stream: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``root`` (``<root>/<name>.parquet``, file or folder).
 
-    As a stream the table is a replayable file source: a single Parquet file
-    is watched through its folder with a file-name filter, a folder directly.
-    Column pruning and filters reach the Parquet scan either way.
+    As a batch the scan is spread over the cores when it is small (see
+    ``spread``).  As a stream the table is a replayable file source: a single
+    Parquet file is watched through its folder with a file-name filter, a
+    folder directly.  Column pruning and filters reach the Parquet scan
+    either way.
     """
     path = table_path(root, name)
     batch = spark.read.parquet(path)
     if not stream:
-        return batch
+        return spread(batch)
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
