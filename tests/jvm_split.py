@@ -1,4 +1,4 @@
-"""Reference splitting rules written in plain Python for the tests.
+"""Splitting rules restated in plain Python for the tests.
 
 They restate the JVM ``String.split`` convention: keep leading and interior
 empty tokens, drop trailing empty ones; an empty input gives one empty token.
