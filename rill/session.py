@@ -19,13 +19,29 @@ DEFAULT_CONF = {
 }
 
 
+# State store for streams whose keyed state grows with the data (running
+# counts over many keys, de-duplication that never forgets, stream-to-stream
+# joins): RocksDB keeps the state on local disk instead of the JVM heap and
+# checkpoints it incrementally.  It is recorded in a query's checkpoint at
+# its first start.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app: str = "rill", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+                  conf: dict[str, str] | None = None, large_state: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    ``large_state`` selects the RocksDB state store for stateful streams.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(LARGE_STATE_CONF if large_state else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -77,6 +77,35 @@ def test_dedup_sequence(spark, work_dir):
         q.stop()
 
 
+def test_dedup_with_rocksdb_state(spark, work_dir):
+    from rill.session import LARGE_STATE_CONF
+    feed = LineFeed(f"{work_dir}/ids")
+    lines = read_lines(spark, feed.root, max_files_per_trigger=1)
+    rows = parse_id_lines(lines, keep=()).where(F.col("ts").isNotNull())
+    previous = {k: spark.conf.get(k, None) for k in LARGE_STATE_CONF}
+    for k, v in LARGE_STATE_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        q = start(deduplicate(rows, ["id"], "ts"), fmt="memory", query_name="dedup_rocks",
+                  checkpoint=f"{work_dir}/ck", trigger={"processingTime": "100 milliseconds"})
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    try:
+        for line in ["1,2019-09-14 11:50:00,dog", "1,2019-09-14 11:52:00,dog", "2,2019-09-14 11:40:00,late",
+                     "3,2019-09-14 11:53:00,cat"]:
+            feed.add(line)
+            q.processAllAvailable()
+        assert sorted(r.id for r in spark.table("dedup_rocks").collect()) == ["1", "3"]
+        metrics = q.lastProgress["stateOperators"][0]["customMetrics"]
+        assert any(key.startswith("rocksdb") for key in metrics)
+    finally:
+        q.stop()
+
+
 def person_streams(spark, work_dir):
     left_feed, right_feed = LineFeed(f"{work_dir}/left"), LineFeed(f"{work_dir}/right")
     left = parse_person_lines(read_lines(spark, left_feed.root), ("sex", "text"), time_col="ts1")
