@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rill.functions.text import NON_WORD, SPACE, encode_value
+from rill.functions.text import NON_WORD, SPACE, decode_utf8, encode_value
 from rill.operators import lateness
 from rill.operators.aggregates import count_by, top_k
 from rill.operators.records import sql_over
@@ -17,7 +17,7 @@ from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
 from rill.sources.lines import read_recorded_lines, stamp_arrival
 from rill.streaming.runner import cluster_parallelism, run_available
-from rill.streaming.sinks import publish_table
+from rill.streaming.sinks import publish_table, write_topic_log
 
 LINES = "word_lines"
 
@@ -122,8 +122,17 @@ def word_count_messages(lines: DataFrame, sep: str = NON_WORD) -> DataFrame:
 
 
 def word_count_to_topic(spark: SparkSession, root: str) -> DataFrame:
-    """The messages published by the non-word-split update-mode count."""
-    return word_count_messages(_lines(spark, root))
+    """Publish the non-word-split update-mode count as unkeyed ``word,count``
+    messages and return what a reader of the topic gets: each distinct
+    message with the micro-batch that wrote it."""
+    work = scratch_dir(spark, "word_count_topic")
+    messages = word_count_messages(_lines(spark, root))
+    unkeyed = messages.select(F.lit(None).cast("binary").alias("key"),
+                              F.col("value").cast("binary").alias("value"), "batch_id")
+    write_topic_log(unkeyed, f"{work}/topic", "word-counts", "batch_id")
+    log = spark.read.parquet(f"{work}/topic")
+    return log.select(F.shiftright("offset", 33).alias("batch_id"),
+                      decode_utf8("value").alias("value")).distinct()
 
 
 def publish_word_counts(spark: SparkSession, lines_stream: DataFrame, name: str,

@@ -71,6 +71,30 @@ def topic_log_writer(path: str, topic: str, partitions: int = 8) -> BatchWriter:
     return write
 
 
+def write_topic_log(messages: DataFrame, path: str, topic: str, batch_col: str,
+                    partitions: int = 8) -> None:
+    """Append messages computed for many micro-batches at once to a topic log.
+
+    ``messages`` has ``key``, ``value`` and the micro-batch number
+    ``batch_col``.  Partitions and offsets follow ``topic_log_writer``: a
+    log partition is appended by one task, and an offset is the batch number
+    times ``2**33`` plus the message's position in that task, so offsets
+    grow with the batch within every partition.
+    """
+    part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("value", F.col(batch_col)),
+                                                   F.lit(partitions)))
+    part = part.otherwise(F.pmod(F.hash("key"), F.lit(partitions))).cast("int")
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    records = (messages.withColumn("partition", part)
+                       .repartition(partitions, "partition")
+                       .withColumn("topic", F.lit(topic))
+                       .withColumn("offset", F.col(batch_col).cast("bigint") * F.lit(1 << 33) + position)
+                       .withColumn("timestamp", F.current_timestamp())
+                       .withColumn("timestampType", F.lit(1)))
+    (records.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+            .write.mode("append").parquet(path))
+
+
 def publish_table(name: str, root: str, spark=None) -> BatchWriter:
     """Replace the table ``name`` with a full snapshot of every batch.
 
