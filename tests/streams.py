@@ -20,6 +20,3 @@ class LineFeed:
         os.utime(path, (stamp, stamp))
         self.count += 1
 
-
-def memory_rows(spark, name, cols):
-    return sorted(tuple(r[c] for c in cols) for r in spark.table(name).collect())

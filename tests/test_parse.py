@@ -1,8 +1,6 @@
 import csv
 import json
 
-from pyspark.sql import functions as F
-
 from rill.functions.parse import csv_fields, to_event_time, to_int32
 from rill.operators.quarantine import bad_csv_person, bad_json_person, bad_timed_line
 from rill.operators.records import parse_csv_people, parse_delimited, parse_json_people

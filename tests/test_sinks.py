@@ -124,3 +124,13 @@ def test_preview_is_bounded(spark, capsys):
     assert sample_rows(df, 5).count() == 5
     assert preview(df, 3) is None
     assert "only showing top 3 rows" in capsys.readouterr().out
+
+
+def test_stream_preview_shows_each_batch(spark, work_dir, capsys):
+    feed = LineFeed(f"{work_dir}/in")
+    lines = read_lines(spark, feed.root)
+    writer = preview(lines, 2)
+    feed.add("a", "b", "c")
+    run_available(lines, foreach_batch=writer, checkpoint=f"{work_dir}/ck")
+    out = capsys.readouterr().out
+    assert "batch 0" in out and "only showing top 2 rows" in out

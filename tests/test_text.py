@@ -1,7 +1,5 @@
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rill.functions.text import NON_WORD, SPACE, decode_utf8, encode_value, reverse_token, split_tokens
 from tests.jvm_split import nonword_split, space_split

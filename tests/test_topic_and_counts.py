@@ -44,3 +44,8 @@ def test_counts_order_and_top_k_ties(spark):
     assert [(r["rank"], r.word) for r in top_k(counts, "word", "count", 3).collect()] == [(1, "a"), (2, "b"), (3, "c")]
     assert [r.word for r in sorted_result(counts, "word").collect()] == ["a", "b", "c", "d"]
     assert sorted(r.word for r in distinct_values(words, "word").collect()) == ["a", "b", "c", "d"]
+
+
+def test_offset_json_for_bounded_reads():
+    from rill.sources.topic import offsets_json
+    assert offsets_json("lines", {1: 5, 0: 200001}) == '{"lines": {"0": 200001, "1": 5}}'
