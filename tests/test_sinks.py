@@ -134,3 +134,23 @@ def test_stream_preview_shows_each_batch(spark, work_dir, capsys):
     run_available(lines, foreach_batch=writer, checkpoint=f"{work_dir}/ck")
     out = capsys.readouterr().out
     assert "batch 0" in out and "only showing top 2 rows" in out
+
+
+def test_replayed_batches_do_not_duplicate(spark, work_dir):
+    from rill.plans.delivery import keyed_upsert
+    from rill.streaming.sinks import batch_files, topic_log_writer
+    batch = spark.createDataFrame([(1,), (2,)], "value int")
+    write = batch_files(f"{work_dir}/files")
+    write(batch, 0)
+    write(batch, 0)
+    assert values(spark, f"{work_dir}/files/0") == [1, 2]
+    upsert = keyed_upsert(f"{work_dir}/table")
+    upsert(batch, 0)
+    upsert(spark.createDataFrame([(2,)], "value int"), 1)
+    upsert(spark.createDataFrame([(2,)], "value int"), 1)
+    assert sorted(r.id for r in spark.read.parquet(f"{work_dir}/table/version=1").collect()) == [1, 200]
+    log = topic_log_writer(f"{work_dir}/log", "t", partitions=2)
+    messages = spark.createDataFrame([(None, b"x"), (b"k", b"y")], "key binary, value binary")
+    log(messages, 3)
+    log(messages, 3)
+    assert spark.read.parquet(f"{work_dir}/log").count() == 2
