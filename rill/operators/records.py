@@ -34,8 +34,10 @@ def parse_delimited(df: DataFrame, fields: list[tuple[str, str]], col: str = "va
     """Typed columns by position from ``sep``-delimited lines.
 
     ``fields`` lists ``(name, kind)`` with kind ``text`` (kept as written),
-    ``int`` (unsigned 32-bit decimal), ``signed_int`` (optional sign, spaces
-    trimmed) or ``time`` (``yyyy-MM-dd HH:mm:ss`` UTC).  Missing fields are
+    ``int`` (unsigned 32-bit decimal), ``signed_int`` (optional sign, no
+    spaces, as the JVM integer parser reads it), ``padded_int`` (as
+    ``signed_int`` after trimming spaces) or ``time`` (``yyyy-MM-dd
+    HH:mm:ss`` UTC).  Missing fields are
     null and extra fields are ignored.  With ``min_fields`` shorter lines are
     dropped.
 
@@ -51,6 +53,8 @@ def parse_delimited(df: DataFrame, fields: list[tuple[str, str]], col: str = "va
         if kind == "int":
             value = to_int32(raw)
         elif kind == "signed_int":
+            value = to_int32(raw, signed=True)
+        elif kind == "padded_int":
             value = to_int32(raw, signed=True, trim=True)
         elif kind == "time":
             value = to_event_time(raw)

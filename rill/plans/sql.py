@@ -16,8 +16,7 @@ _TIME_OK = "regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}
 _TIME = "CASE WHEN " + _TIME_OK + " THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 _UTC = "({c} AT TIME ZONE 'UTC')"
 _HOUR = "date_trunc('hour', " + _UTC + ")"
-_SIGNED_INT = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') "
-               "THEN try_cast(trim({c}) AS INTEGER) END")
+_SIGNED_INT = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN try_cast({c} AS INTEGER) END"
 _UNSIGNED_INT = "CASE WHEN regexp_full_match({c}, '[0-9]+') THEN try_cast({c} AS INTEGER) END"
 
 

@@ -135,3 +135,11 @@ def test_declared_schema_types(spark):
     assert r[0].t is not None
     j = spark.createDataFrame([('{"a": 1, "b": "z"}',), ('{"a": "1"}',)], "value string")
     assert [tuple(x) for x in parse_json_records(j, "a bigint, b string").collect()] == [(1, "z"), (None, None)]
+
+
+def test_age_fields_follow_the_jvm_integer_parser(spark):
+    df = spark.createDataFrame([("a,30",), ("b, 30",), ("c,-1",), ("d,+2",), ("e,18.5",), ("f,",)], "value string")
+    got = {r["name"]: r.age for r in parse_delimited(df, [("name", "text"), ("age", "signed_int")]).collect()}
+    assert got == {"a": 30, "b": None, "c": -1, "d": 2, "e": None, "f": None}
+    padded = parse_delimited(df, [("name", "text"), ("age", "padded_int")]).collect()
+    assert {r["name"]: r.age for r in padded}["b"] == 30
