@@ -33,10 +33,14 @@ def _col(c: Column | str) -> Column:
 
 
 def to_event_time(text: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` (UTC) into a timestamp, null if invalid."""
+    """Parse ``yyyy-MM-dd HH:mm:ss`` (UTC) into a timestamp, null if invalid.
+
+    The text is read as UTC whatever the session's time zone is.
+    """
     text = _col(text)
     return F.when(text.rlike(EVENT_TIME_SHAPE),
-                  F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+                  F.try_to_timestamp(F.concat(text, F.lit(" +0000")),
+                                     F.lit(EVENT_TIME_FORMAT + " Z")))
 
 
 def to_int32(text: Column | str, signed: bool = False, trim: bool = False) -> Column:

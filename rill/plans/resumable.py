@@ -29,7 +29,7 @@ from rill.sources.lines import read_recorded_lines
 
 DELAY = "2 minutes"
 # The stop point of the first run: lines arriving before it.
-STOP_AT = dt.datetime(2019, 9, 5)
+STOP_AT = dt.datetime(2019, 9, 5, tzinfo=dt.timezone.utc)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

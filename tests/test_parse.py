@@ -1,6 +1,8 @@
 import csv
 import json
 
+from pyspark.sql import functions as F
+
 from rill.functions.parse import csv_fields, to_event_time, to_int32
 from rill.operators.quarantine import bad_csv_person, bad_json_person, bad_timed_line
 from rill.operators.records import parse_csv_people, parse_delimited, parse_json_people
@@ -143,3 +145,14 @@ def test_age_fields_follow_the_jvm_integer_parser(spark):
     assert got == {"a": 30, "b": None, "c": -1, "d": 2, "e": None, "f": None}
     padded = parse_delimited(df, [("name", "text"), ("age", "padded_int")]).collect()
     assert {r["name"]: r.age for r in padded}["b"] == 30
+
+
+def test_event_time_is_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2019-09-02 00:05:34",), ("2019-03-10 02:30:00",)], "s string")
+        got = [r.u for r in df.select(F.unix_seconds(to_event_time("s")).alias("u")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [1567382734, 1552185000]

@@ -7,7 +7,7 @@ import os
 from rill.plans import event_time, ids, resumable
 from rill.sources.lines import read_recorded_lines
 
-STOP = dt.datetime(2019, 9, 5)
+STOP = dt.datetime(2019, 9, 5, tzinfo=dt.timezone.utc)
 
 
 def test_dedup_resumes(spark, data_dir, work_dir):
