@@ -49,6 +49,16 @@ def last_progress(spark: SparkSession, work: str):
     return row["run"], row["max_time"]
 
 
+def committed(spark: SparkSession, work: str, part: str) -> DataFrame:
+    """Rows of ``<work>/<part>/run=N`` for the finished runs only.
+
+    A run that stopped before its progress row was written may have left
+    output or state behind; readers never see it, and the retry overwrites it.
+    """
+    last, _ = last_progress(spark, work)
+    return spark.read.parquet(f"{work}/{part}").where(F.col("run") <= last).drop("run")
+
+
 def _commit(spark: SparkSession, work: str, run: int, max_time) -> None:
     spark.createDataFrame([(run, max_time)], "run int, max_time timestamp") \
         .write.mode("overwrite").parquet(f"{work}/progress/run={run}")
@@ -69,7 +79,7 @@ def dedup_run(spark: SparkSession, lines: DataFrame, work: str, since=None, unti
     run += 1
     rows = parse_id_lines(_window(lines, since, until), keep=(lateness.BATCH, "value")) \
         .where((F.size(F.split("value", ",")) >= 3) & F.col("ts").isNotNull())
-    passed = spark.read.parquet(f"{work}/state/ids") if run > 1 else None
+    passed = committed(spark, work, "state/ids") if run > 1 else None
     out = first_arrivals(rows, "id", "ts", ["name"], DELAY, passed=passed, initial_max=initial_max)
     out.write.mode("overwrite").parquet(f"{work}/out/run={run}")
     emitted = spark.read.parquet(f"{work}/out/run={run}")
@@ -86,7 +96,7 @@ def dedup_restart(spark: SparkSession, root: str) -> DataFrame:
     lines = read_recorded_lines(spark, root, "id_lines")
     dedup_run(spark, lines, work, until=STOP_AT)
     dedup_run(spark, lines, work, since=STOP_AT)
-    return spark.read.parquet(f"{work}/out").select("id", "ts", "name")
+    return committed(spark, work, "out").select("id", "ts", "name")
 
 
 def window_counts_run(spark: SparkSession, lines: DataFrame, work: str, since=None, until=None,
@@ -130,4 +140,4 @@ def window_counts_to_files(spark: SparkSession, root: str) -> DataFrame:
     lines = read_recorded_lines(spark, root, "timed_lines")
     window_counts_run(spark, lines, work, until=STOP_AT)
     window_counts_run(spark, lines, work, since=STOP_AT)
-    return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "word", "count")
+    return committed(spark, work, "out").select("window_start", "window_end", "word", "count")

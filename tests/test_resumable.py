@@ -30,3 +30,25 @@ def test_window_counts_resume(spark, data_dir, work_dir):
                                   .select("window_start", "window_end", "word", "count").collect())
     whole = collections.Counter(tuple(r) for r in event_time.window_count_append(spark, root).collect())
     assert resumed == whole
+
+
+def test_unfinished_run_is_redone_without_duplicates(spark, data_dir, work_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    lines = read_recorded_lines(spark, root, "id_lines")
+    resumable.dedup_run(spark, lines, work_dir, until=STOP)
+    real_commit = resumable._commit
+
+    def lost(*args):
+        raise RuntimeError("executor lost before the commit")
+
+    monkeypatch.setattr(resumable, "_commit", lost)
+    try:
+        resumable.dedup_run(spark, lines, work_dir, since=STOP)
+    except RuntimeError:
+        pass
+    assert resumable.last_progress(spark, work_dir)[0] == 1
+    monkeypatch.setattr(resumable, "_commit", real_commit)
+    resumable.dedup_run(spark, lines, work_dir, since=STOP)
+    resumed = [r.id for r in resumable.committed(spark, work_dir, "out").collect()]
+    assert len(resumed) == len(set(resumed))
+    assert sorted(resumed) == sorted(r.id for r in ids.dedup_ids(spark, root).collect())
