@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rill.operators import lateness
 from rill.operators.tokens import int_tokens as _int_tokens
@@ -42,9 +41,8 @@ def int_fan_out(spark: SparkSession, root: str) -> DataFrame:
 def int_last_batch_table(spark: SparkSession, root: str) -> DataFrame:
     """The database table after the run: the latest batch with a valid integer."""
     rows = batched_integers(_lines(spark, root))
-    last = rows.groupBy("batch_id").count() \
-               .select(F.max("batch_id").over(Window.partitionBy()).alias("batch_id")).distinct()
-    return rows.join(last, "batch_id").select("value")
+    last = rows.select(F.max("batch_id")).scalar()
+    return rows.where(F.col("batch_id") == last).select("value")
 
 
 def integer_fan_out(root: str):
