@@ -244,3 +244,62 @@ def test_hourly_dedup_backfill_equals_live_stream(spark, work_dir):
     got = {r.id: (r.ts, r["name"]) for r in first_arrivals(parsed, "id", "ts", ["name"]).collect()}
     assert got == live
     assert set(got) == {"1", "2", "3", "4", "6"}
+
+
+def test_live_sorted_windows_distinct_and_sql(spark, work_dir):
+    from rill.functions.text import SPACE
+    from rill.operators.aggregates import distinct_values, sorted_result
+    from rill.operators.records import sql_over
+    from rill.operators.tokens import tokenize
+    feed = LineFeed(f"{work_dir}/timed")
+    lines = read_lines(spark, feed.root, max_files_per_trigger=1)
+    words = timed_tokens(lines, keep=(), pos=None)
+    windows = sorted_result(windowed_count(words, "ts", ["word"], "10 minutes", "4 minutes"),
+                            "window_start", "word")
+    names = distinct_values(lines.select(F.split("value", ",", 2)[0].alias("name")), "name")
+    counted = sql_over(tokenize(lines, "value", SPACE), "live_words",
+                       "SELECT word, count(*) AS count FROM live_words GROUP BY word")
+    trigger = {"processingTime": "100 milliseconds"}
+    qs = [start(windows, fmt="memory", query_name="live_sorted", mode="complete",
+                checkpoint=f"{work_dir}/ck1", trigger=trigger),
+          start(names, fmt="memory", query_name="live_names", mode="update",
+                checkpoint=f"{work_dir}/ck2", trigger=trigger),
+          start(counted, fmt="memory", query_name="live_sql", mode="complete",
+                checkpoint=f"{work_dir}/ck3", trigger=trigger)]
+    try:
+        feed.add("2019-09-25 10:56:00,b a", "2019-09-25 10:55:00,a")
+        for q in qs:
+            q.processAllAvailable()
+        feed.add("2019-09-25 10:56:00,c")
+        for q in qs:
+            q.processAllAvailable()
+        rows = [(r.window_start.strftime("%H:%M"), r.word, r["count"])
+                for r in spark.table("live_sorted").collect()]
+        assert rows == [("10:48", "a", 2), ("10:48", "b", 1), ("10:48", "c", 1),
+                        ("10:52", "a", 2), ("10:52", "b", 1), ("10:52", "c", 1),
+                        ("10:56", "a", 1), ("10:56", "b", 1), ("10:56", "c", 1)]
+        assert sorted(r.name for r in spark.table("live_names").collect()) == \
+            ["2019-09-25 10:55:00", "2019-09-25 10:56:00"]
+        assert len({r.word for r in spark.table("live_sql").collect()}) == 5
+    finally:
+        for q in qs:
+            q.stop()
+
+
+def test_live_arrival_windows(spark, work_dir):
+    from rill.functions.text import SPACE
+    from rill.operators.tokens import tokenize
+    feed = LineFeed(f"{work_dir}/lines")
+    lines = read_lines(spark, feed.root, arrival_time=True)
+    counts = windowed_count(tokenize(lines, "value", SPACE, keep=["timestamp"]), "timestamp",
+                            ["word"], "12 minutes", "4 minutes")
+    q = start(counts, fmt="memory", query_name="live_arrival", mode="update",
+              checkpoint=f"{work_dir}/ck", trigger={"processingTime": "100 milliseconds"})
+    try:
+        feed.add("x y x")
+        q.processAllAvailable()
+        rows = spark.table("live_arrival").collect()
+        assert len(rows) == 6
+        assert {(r.word, r["count"]) for r in rows} == {("x", 2), ("y", 1)}
+    finally:
+        q.stop()
