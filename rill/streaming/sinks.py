@@ -140,7 +140,13 @@ def batch_files(root: str, fmt: str = "json") -> BatchWriter:
 
 
 def table_overwrite(path: str, fmt: str = "parquet") -> BatchWriter:
-    """Replace the table at ``path`` with each batch."""
+    """Replace the table at ``path`` with each batch.
+
+    A replayed batch writes the same rows again.  The replacement is not
+    atomic for readers: one that reads while a batch is being written may
+    find the table empty; ``publish_table`` writes a new snapshot per batch
+    and switches readers to it instead.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(path)
     return write
