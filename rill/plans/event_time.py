@@ -85,3 +85,28 @@ def late_line_audit(spark: SparkSession, root: str, size: str = SIZE,
     return (lateness.attach_watermark(valid, marks)
                     .where(newest_end <= F.col(lateness.WATERMARK))
                     .select("line_id", "ts", lateness.WATERMARK))
+
+
+def lateness_by_hour(spark: SparkSession, root: str, size: str = SIZE, slide: str = SLIDE,
+                     delay: str = DELAY) -> DataFrame:
+    """Per arrival hour: the watermark in force and how the lines fared against it.
+
+    ``lines`` all lines of the hour, ``valid`` those with a parsable event
+    time, ``late`` valid lines at or before the watermark (a de-duplication
+    or join would drop them), ``fully_late`` valid lines whose every window
+    had closed (a window count ignores them).  A report for choosing the
+    allowed delay against real arrival patterns; one partial aggregate per
+    task, one row per hour.
+    """
+    lines = lateness.with_batch(parse_timed_lines(_lines(spark, root)), "arrival_ts")
+    marks = lateness.batch_watermarks(lines.where(F.col("ts").isNotNull()), "ts", delay)
+    marked = lateness.attach_watermark(lines, marks)
+    wm = F.col(lateness.WATERMARK)
+    late = F.col("ts").isNotNull() & (F.col("ts") <= wm)
+    fully = F.col("ts").isNotNull() & (floor_time("ts", slide) + F.expr(f"INTERVAL {size}") <= wm)
+    return (marked.groupBy(lateness.BATCH)
+                  .agg(F.max(lateness.WATERMARK).alias(lateness.WATERMARK),
+                       F.count(F.lit(1)).alias("lines"),
+                       F.count("ts").alias("valid"),
+                       F.count(F.when(late, 1)).alias("late"),
+                       F.count(F.when(fully, 1)).alias("fully_late")))

@@ -116,6 +116,21 @@ SELECT line_id, ts, wm AS watermark FROM marked
 WHERE make_timestamp((epoch_us(ts) // 120000000) * 120000000 + 600000000) <= wm
 """
 
+LATENESS_BY_HOUR_SQL = f"""
+WITH lines AS (
+  SELECT {_f(_HOUR, 'arrival_ts')} AS b,
+         CASE WHEN position(',' IN value) > 0 THEN {_f(_TIME, "split_part(value, ',', 1)")} END AS ts
+  FROM timed_lines),
+per AS (SELECT b, max(ts) AS m FROM lines WHERE ts IS NOT NULL GROUP BY b),
+marks AS (SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 2 MINUTE AS wm FROM per)
+SELECT b AS batch_start, max(wm) AS watermark, count(*) AS lines, count(ts) AS valid,
+       count(*) FILTER (WHERE ts <= wm) AS late,
+       count(*) FILTER (WHERE make_timestamp((epoch_us(ts) // 120000000) * 120000000 + 600000000) <= wm)
+         AS fully_late
+FROM lines LEFT JOIN marks USING (b) GROUP BY b
+"""
+
 PARSE_ID_LINES_SQL = f"""
 SELECT line_id, f[1] AS id, {_f(_TIME, 'f[2]')} AS ts, f[3] AS name
 FROM (SELECT line_id, string_split(value, ',') AS f FROM id_lines)
@@ -269,6 +284,7 @@ BY_JOB = {
     "window_count_update_late": WINDOW_COUNT_UPDATE_LATE_SQL,
     "window_count_append": WINDOW_COUNT_APPEND_SQL,
     "late_line_audit": LATE_LINE_AUDIT_SQL,
+    "lateness_by_hour": LATENESS_BY_HOUR_SQL,
     "parse_id_lines": PARSE_ID_LINES_SQL,
     "dedup_ids": DEDUP_IDS_SQL,
     "dedup_then_window_count": DEDUP_THEN_WINDOW_COUNT_SQL,
