@@ -60,3 +60,27 @@ def dedup_bounded_from(spark: SparkSession, folder: str, work: str) -> DataFrame
                   fmt="parquet", path=f"{work}/out", checkpoint=f"{work}/checkpoint",
                   state_partitions=cluster_parallelism(rows))
     return spark.read.parquet(f"{work}/out").select("id", "ts", "name")
+
+
+def dedup_by_hour(spark: SparkSession, root: str, delay: str = DELAY) -> DataFrame:
+    """Per arrival hour, what the de-duplication did with the valid id rows.
+
+    ``rows`` valid rows of the hour, ``late`` those dropped as late,
+    ``passed`` ids let through for the first time, ``copies`` the remaining
+    on-time rows suppressed as repeats.  Per-hour counts and per-id first
+    hours are aggregates combined on the map side, so hot ids stay cheap.
+    """
+    parsed = lateness.with_batch(_lines(spark, root), "arrival_ts")
+    rows = _parse_id_lines(parsed, keep=(lateness.BATCH, "value")) \
+        .where((F.size(F.split("value", ",")) >= 3) & F.col("ts").isNotNull())
+    marked = lateness.attach_watermark(rows, lateness.batch_watermarks(rows, "ts", delay))
+    on_time = lateness.on_time("ts")
+    per_hour = marked.groupBy(lateness.BATCH).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(~on_time, 1)).alias("late"),
+        F.count(F.when(on_time, 1)).alias("_kept"))
+    first = marked.where(on_time).groupBy("id").agg(F.min(lateness.BATCH).alias(lateness.BATCH))
+    passed = first.groupBy(lateness.BATCH).agg(F.count(F.lit(1)).alias("passed"))
+    report = per_hour.join(passed, lateness.BATCH, "left") \
+        .withColumn("passed", F.coalesce("passed", F.lit(0)).cast("bigint"))
+    return report.select(lateness.BATCH, "rows", "late", "passed",
+                         (F.col("_kept") - F.col("passed")).alias("copies"))

@@ -150,6 +150,15 @@ passed AS (SELECT id, ts, name FROM (
 
 DEDUP_IDS_SQL = _ID_ROWS + "SELECT id, ts, name FROM passed"
 
+DEDUP_BY_HOUR_SQL = _ID_ROWS + """
+, marked AS (SELECT v.*, k.wm FROM valid v JOIN marks k USING (b)),
+per_hour AS (SELECT b, count(*) AS rows, count(*) FILTER (WHERE NOT (wm IS NULL OR ts > wm)) AS late,
+                    count(*) FILTER (WHERE wm IS NULL OR ts > wm) AS kept FROM marked GROUP BY b),
+firsts AS (SELECT b, count(*) AS passed FROM (SELECT id, min(b) AS b FROM kept GROUP BY id) GROUP BY b)
+SELECT b AS batch_start, rows, late, coalesce(passed, 0) AS passed, kept - coalesce(passed, 0) AS copies
+FROM per_hour LEFT JOIN firsts USING (b)
+"""
+
 DEDUP_THEN_WINDOW_COUNT_SQL = _ID_ROWS + """
 SELECT make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS window_end, count(*) AS n
 FROM (SELECT (epoch_us(ts) // 600000000) * 600000000 AS s FROM passed) GROUP BY s
@@ -288,6 +297,7 @@ BY_JOB = {
     "parse_id_lines": PARSE_ID_LINES_SQL,
     "dedup_ids": DEDUP_IDS_SQL,
     "dedup_then_window_count": DEDUP_THEN_WINDOW_COUNT_SQL,
+    "dedup_by_hour": DEDUP_BY_HOUR_SQL,
     "enrich_inner": ENRICH_INNER_SQL,
     "enrich_left": ENRICH_LEFT_SQL,
     "enrich_then_count_by_sex": ENRICH_THEN_COUNT_BY_SEX_SQL,
