@@ -54,7 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoints put them below this folder so that any executor can read them
     after a failure.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

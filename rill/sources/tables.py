@@ -27,8 +27,14 @@ def spread(df: DataFrame) -> DataFrame:
     alone, so no shuffle is added where it would cost.  Filters and column
     pruning still reach the scan below the redistribution.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Spark Connect clients see neither the context nor the scan's
+        # partitions; the scan is then left as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
