@@ -49,3 +49,11 @@ def test_counts_order_and_top_k_ties(spark):
 def test_offset_json_for_bounded_reads():
     from rill.sources.topic import offsets_json
     assert offsets_json("lines", {1: 5, 0: 200001}) == '{"lines": {"0": 200001, "1": 5}}'
+
+
+def test_spread_only_thin_inputs(spark):
+    from rill.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, 1, cores * 4)
+    assert spread(wide) is wide
