@@ -303,3 +303,35 @@ def test_live_arrival_windows(spark, work_dir):
         assert {(r.word, r["count"]) for r in rows} == {("x", 2), ("y", 1)}
     finally:
         q.stop()
+
+
+# Made-up word lines over three arrival hours.
+HOURLY_WORDS = [["a b a", "", "  "], ["b c", "c"], ["a"]]
+
+
+def test_hourly_running_totals_equal_live_update_stream(spark, work_dir):
+    from rill.functions.text import SPACE
+    from rill.operators.aggregates import count_by
+    from rill.operators.tokens import tokenize
+    from rill.plans.word_counts import running_totals
+    feed = LineFeed(f"{work_dir}/words")
+    lines = read_lines(spark, feed.root, max_files_per_trigger=1)
+    q = start(count_by(tokenize(lines, "value", SPACE), "word"), fmt="memory",
+              query_name="live_totals", mode="update", checkpoint=f"{work_dir}/ck",
+              trigger={"processingTime": "100 milliseconds"})
+    live, seen = set(), 0
+    try:
+        for hour, batch in enumerate(HOURLY_WORDS):
+            feed.add(*batch)
+            q.processAllAvailable()
+            rows = spark.table("live_totals").collect()
+            live |= {(hour, r.word, r["count"]) for r in rows[seen:]}
+            seen = len(rows)
+    finally:
+        q.stop()
+    recorded = [(h * 10 + i, line, dt.datetime(2019, 9, 2, h, 15))
+                for h, batch in enumerate(HOURLY_WORDS) for i, line in enumerate(batch)]
+    table = spark.createDataFrame(recorded, "line_id long, value string, arrival_ts timestamp")
+    got = {(r.batch_start.hour, r.word, r["count"]) for r in running_totals(table, SPACE).collect()}
+    assert got == live
+    assert (2, "a", 3) in got and (1, "c", 2) in got and (0, "", 1) in got
