@@ -335,3 +335,48 @@ def test_hourly_running_totals_equal_live_update_stream(spark, work_dir):
     got = {(r.batch_start.hour, r.word, r["count"]) for r in running_totals(table, SPACE).collect()}
     assert got == live
     assert (2, "a", 3) in got and (1, "c", 2) in got and (0, "", 1) in got
+
+
+# Made-up sightings and ages over three arrival hours, with late rows.
+HOURLY_LEFT = [["a,f,2019-09-16 00:10:00", "b,m,2019-09-16 00:20:00", "c,m,2019-09-16 00:50:00"],
+               ["a,f,2019-09-16 01:05:00", "d,f,2019-09-16 00:30:00", "b,m,2019-09-16 01:40:00"],
+               ["e,f,2019-09-16 02:30:00", "a,f,2019-09-16 02:00:00"]]
+HOURLY_RIGHT = [["a,1,2019-09-16 00:10:30", "b,2,2019-09-16 00:22:00", "c,3,2019-09-16 00:50:00"],
+                ["a,4,2019-09-16 01:05:59", "d,5,2019-09-16 00:30:30", "b,6,2019-09-16 01:41:00"],
+                ["e,7,2019-09-16 02:31:00", "a,8,2019-09-16 02:01:00", "x,9,2019-09-16 02:59:00"]]
+
+
+def test_hourly_interval_join_equals_live_stream(spark, work_dir):
+    from rill.operators.joins import replayed_interval_join
+    lf, rf, left, right = person_streams(spark, work_dir)
+    q = start(interval_join(left.withColumnRenamed("name", "name1"),
+                            right.withColumnRenamed("name", "name2"),
+                            ("name1", "name2"), ("ts1", "ts2")),
+              fmt="memory", query_name="live_interval", checkpoint=f"{work_dir}/ck",
+              trigger={"processingTime": "100 milliseconds"})
+    try:
+        for lefts, rights in zip(HOURLY_LEFT, HOURLY_RIGHT):
+            lf.add(*lefts)
+            rf.add(*rights)
+            q.processAllAvailable()
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    live = sorted((r.name1, r.ts1, r.name2, r.ts2) for r in spark.table("live_interval").collect())
+
+    def recorded(hours, second):
+        rows = [(h * 10 + i, line, dt.datetime(2019, 9, 16, h, 59))
+                for h, lines in enumerate(hours) for i, line in enumerate(lines)]
+        table = lateness.with_batch(spark.createDataFrame(
+            rows, "line_id long, value string, arrival_ts timestamp"), "arrival_ts")
+        keep = ("line_id", lateness.BATCH)
+        return parse_person_lines(table, second, keep=keep, time_col="ts1" if second[0] == "sex" else "ts2")
+
+    left_t = recorded(HOURLY_LEFT, ("sex", "text")).withColumnRenamed("name", "name1")
+    right_t = recorded(HOURLY_RIGHT, ("age", "signed_int")).withColumnRenamed("name", "name2") \
+        .drop("line_id")
+    joined = replayed_interval_join(left_t, right_t, ("name1", "name2"), ("ts1", "ts2"), "line_id")
+    once = sorted((r.name1, r.ts1, r.name2, r.ts2) for r in joined.collect())
+    assert once == live
+    assert any(r[2] is None for r in once)
+    assert "d" not in {r[0] for r in once}
