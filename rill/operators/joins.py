@@ -33,6 +33,21 @@ def join_streams(left: DataFrame, right: DataFrame, on: str | list[str],
     return left.join(right, on)
 
 
+def replayed_join(left: DataFrame, right: DataFrame, on: str | list[str],
+                  times: tuple[str, str], delay: str = "2 minutes",
+                  batch_col: str = lateness.BATCH) -> DataFrame:
+    """What ``join_streams`` with watermarks emits over recorded inputs.
+
+    Late rows of both sides are dropped by the joint watermark of their
+    batch; every remaining pair with equal keys is emitted, whatever the
+    times, because nothing is evicted.
+    """
+    marks = lateness.joint_watermarks(left, times[0], right, times[1], delay, batch_col)
+    kept_left = lateness.drop_late(left, times[0], marks, batch_col).drop(batch_col, lateness.WATERMARK)
+    kept_right = lateness.drop_late(right, times[1], marks, batch_col).drop(batch_col, lateness.WATERMARK)
+    return kept_left.join(kept_right, on)
+
+
 def within(t1: str, t2: str, lower: str = "0 seconds", upper: str = "1 minute"):
     """``t1 + lower <= t2 <= t1 + upper``, both bounds inclusive."""
     return F.col(t2).between(F.col(t1) + F.expr(f"INTERVAL {lower}"),

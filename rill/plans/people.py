@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rill.operators import lateness
 from rill.operators.aggregates import count_by, distinct_values
-from rill.operators.joins import enrich, replayed_interval_join
+from rill.operators.joins import enrich, replayed_interval_join, replayed_join
 from rill.operators.records import parse_delimited, parse_person_lines
 from rill.sources.lines import read_recorded_lines
 from rill.sources.tables import read_table
@@ -78,10 +78,8 @@ def join_streams_inner_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of non-late rows with equal names; hourly batches, 2-minute delay."""
     keep = (lateness.BATCH,)
     left, right = sightings(spark, root, keep), age_events(spark, root, keep)
-    marks = lateness.joint_watermarks(left, "ts1", right, "ts2", DELAY)
-    kept_left = lateness.drop_late(left, "ts1", marks).drop(lateness.BATCH, lateness.WATERMARK)
-    kept_right = lateness.drop_late(right, "ts2", marks).drop(lateness.BATCH, lateness.WATERMARK)
-    return kept_left.join(kept_right, "name").select("name", "sex", "ts1", "age", "ts2")
+    return replayed_join(left, right, "name", ("ts1", "ts2"), DELAY) \
+        .select("name", "sex", "ts1", "age", "ts2")
 
 
 def interval_join_left(spark: SparkSession, root: str) -> DataFrame:

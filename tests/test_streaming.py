@@ -380,3 +380,38 @@ def test_hourly_interval_join_equals_live_stream(spark, work_dir):
     assert once == live
     assert any(r[2] is None for r in once)
     assert "d" not in {r[0] for r in once}
+
+
+def test_hourly_watermarked_join_equals_live_stream(spark, work_dir):
+    from rill.operators.joins import replayed_join
+    lf, rf, left, right = person_streams(spark, work_dir)
+    q = start(join_streams(left, right, "name", times=("ts1", "ts2")), fmt="memory",
+              query_name="live_pairs", checkpoint=f"{work_dir}/ck",
+              trigger={"processingTime": "100 milliseconds"})
+    try:
+        for lefts, rights in zip(HOURLY_LEFT, HOURLY_RIGHT):
+            lf.add(*lefts)
+            rf.add(*rights)
+            q.processAllAvailable()
+            # This join evicts nothing, so Spark runs no batch of its own to
+            # move the watermark it filters late rows with; an empty batch
+            # between hours does, as the next hour's trigger would live.
+            lf.add()
+            rf.add()
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    live = sorted((r.name, r.ts1, r.ts2) for r in spark.table("live_pairs").collect())
+
+    def recorded(hours, second, time_col):
+        rows = [(h * 10 + i, line, dt.datetime(2019, 9, 16, h, 59))
+                for h, lines in enumerate(hours) for i, line in enumerate(lines)]
+        table = lateness.with_batch(spark.createDataFrame(
+            rows, "line_id long, value string, arrival_ts timestamp"), "arrival_ts")
+        return parse_person_lines(table, second, keep=(lateness.BATCH,), time_col=time_col)
+
+    joined = replayed_join(recorded(HOURLY_LEFT, ("sex", "text"), "ts1"),
+                           recorded(HOURLY_RIGHT, ("age", "signed_int"), "ts2"), "name", ("ts1", "ts2"))
+    once = sorted((r.name, r.ts1, r.ts2) for r in joined.collect())
+    assert once == live
+    assert "d" not in {r[0] for r in once} and len({r[0] for r in once if r[0] == "a"}) == 1
