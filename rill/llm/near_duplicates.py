@@ -170,7 +170,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     than five words is one shingle; texts without words, null ones included, link with
     nothing.  Two documents link when 100 times their common shingles is at least 75 times
     those of either, and ``component_id`` is the smallest id reachable by links.  One row
-    comes back per input row; rows with the same id count as linked, and a null id has no
+    comes back per input row; rows with the same id count as one document, and a null id has no
     links and a null class.  Other columns are ignored.
     """
     texts = documents.select("doc_id", utf8("text").alias("text"))
@@ -179,7 +179,6 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         _describe, f"doc_id {kind}, size long, sum long, mixed_sum long, keys array<long>, bitmap array<long>").checkpoint()
     same = ["size", "sum", "mixed_sum"]
     leaders = sets.where("size > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("leader")).checkpoint()
-    led = sets.join(leaders, same).select("doc_id", "leader")
     first = sets.join(leaders.select("leader").distinct(), F.col("doc_id") == F.col("leader"), "left_semi")
 
     postings = first.select("doc_id", F.explode("keys").alias("key"))
@@ -194,20 +193,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     grouped = shared.join(groups, shared["doc_id"] == groups["node"], "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     split = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    apart = grouped.join(split, "key").checkpoint()
-    pairs = (apart.select("key", F.col("doc_id").alias("pivot"), F.col("part").alias("pivot_part"))
-             .join(apart.select("key", F.col("doc_id").alias("other"), "part"), "key").where("pivot_part < part")
-             .select("pivot", "other").distinct())
-    described = first.select("doc_id", "size", "bitmap")
-    pairs = (pairs.join(described.withColumnRenamed("doc_id", "pivot"), "pivot")
-             .join(described.select(F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("bitmap").alias("other_bitmap")), "other")
-             .where(_may_be_similar()).select("pivot", "other").checkpoint())
-    more = linked_pairs(texts, pairs)
-
-    every = links.union(more).union(led.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
-    final = components(every)
-    return sets.join(final, sets["doc_id"] == final["node"], "left").select(
-        sets["doc_id"], F.col("size").alias("n_shingles"), F.coalesce("component", sets["doc_id"]).alias("component_id"))
+    apart = (grouped.join(split, "key").join(first.select("doc_id", "size", "bitmap"), "doc_id")
+             .select("key", "doc_id", "part", "size", "bitmap").checkpoint())
+    others = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "part", "size", "bitmap")))
+    pairs = (apart.join(others, (apart["key"] == others["key"]) & (F.col("part") < F.col("other_part")) & _may_be_similar())
+             .select(F.col("doc_id").alias("pivot"), F.col("other_doc_id").alias("other")).distinct().checkpoint())
+    final = components(links.union(linked_pairs(texts, pairs)))
+    classes = leaders.join(final, F.col("leader") == F.col("node"), "left").select(
+        *same, F.coalesce("component", "leader").alias("class"))
+    return sets.join(classes, same, "left").select(
+        "doc_id", F.col("size").alias("n_shingles"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id")).alias("component_id"))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
