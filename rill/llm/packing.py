@@ -12,9 +12,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +58,16 @@ class TokenIds(dict):
                  if token not in special}
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._merge = tiktoken.Encoding("bpe", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
-        self._full = Tokenizer.from_str(vocabulary)
+        self._vocabulary = vocabulary
+
+    @cached_property
+    def _full(self) -> Tokenizer:
+        return Tokenizer.from_str(self._vocabulary)
 
     def _encode(self, text: str) -> bytes:
         ids = (self._full.encode(text, add_special_tokens=False).ids if self._special.search(text)
                else self._merge.encode_ordinary(text))
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(" " + word)
