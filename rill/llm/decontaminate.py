@@ -100,9 +100,9 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, window: int = WIND
 
 def without_benchmark(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no exact benchmark window, with all their columns."""
-    hit = benchmark_matches(documents, items).where("n_hit > 0").select("row_key").distinct()
+    hit = benchmark_matches(documents, items).where("n_hit > 0").select(F.col("row_key").alias("_hit_key")).distinct()
     return (documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-            .join(_small(hit), F.col("_row_key") == F.col("row_key"), "left_anti").drop("_row_key"))
+            .join(_small(hit), F.col("_row_key") == F.col("_hit_key"), "left_anti").drop("_row_key"))
 
 
 def match_documents(spark: SparkSession, root: str) -> DataFrame:
