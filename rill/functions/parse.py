@@ -24,8 +24,8 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 UNSIGNED_INT = r"^[0-9]+$"
 SIGNED_INT = r"^[+-]?[0-9]+$"
-# A comma outside double quotes: followed by an even number of quote marks.
-CSV_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: wholly in double quotes, or up to the next comma.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -97,9 +97,9 @@ def csv_fields(line: Column | str) -> Column:
     """Split a CSV line at commas outside double quotes and unquote the fields.
 
     A field wrapped in double quotes loses them and ``""`` inside it becomes
-    one quote mark.
+    one quote mark.  A quote mark inside an unquoted field is ordinary text.
     """
-    parts = F.split(_col(line), CSV_COMMA)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD), F.lit(1))
     return F.transform(
         parts,
         lambda f: F.when(f.rlike(r'^"[\s\S]*"$') & (F.length(f) >= 2),

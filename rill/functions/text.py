@@ -23,13 +23,15 @@ def _col(c: Column | str) -> Column:
 
 
 def split_tokens(text: Column | str, sep: str = SPACE) -> Column:
-    """Array of tokens of ``text`` split at the regular expression ``sep``.
+    """Array of tokens of ``text`` split at the regular expression ``sep``: a character
+    or class, with ``+`` if runs of it count as one delimiter.
 
     A null text gives null (and so no tokens once exploded).
     """
     text = _col(text)
-    trailing = sep if sep.endswith("+") else f"(?:{sep})+"
-    stripped = F.regexp_replace(text, F.lit(f"{trailing}\\z"), F.lit(""))
+    # The trailing run is tried only from its first delimiter, so long runs stay cheap.
+    one = sep.removesuffix("+")
+    stripped = F.regexp_replace(text, F.lit(f"(?<!{one})(?:{one})++\\z"), F.lit(""))
     return (F.when(text.isNull(), F.lit(None))
              .when((stripped == "") & (text != ""), F.array().cast("array<string>"))
              .otherwise(F.split(stripped, sep)))

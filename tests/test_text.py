@@ -1,5 +1,6 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rill.functions.text import NON_WORD, SPACE, decode_utf8, encode_value, reverse_token, split_tokens
 from tests.jvm_split import nonword_split, space_split
@@ -57,3 +58,16 @@ def test_encode_and_reverse(spark):
     df = spark.createDataFrame([("ab1", 3)], "w string, c bigint")
     r = df.select(encode_value("w", "c").alias("m"), reverse_token("w").alias("r")).first()
     assert (r.m, r.r) == ("ab1,3", "1ba")
+
+
+def test_long_delimiter_runs_and_many_csv_fields_stay_cheap(spark):
+    from rill.functions.parse import csv_fields
+    rows = spark.createDataFrame([("a b" + "\u6f22" * 200_000, "x" + " " * 200_000, ",".join(['"q,""r"""'] * 50_000))], "w string, s string, c string")
+    found = rows.select(split_tokens("w", NON_WORD).alias("w"), split_tokens("s").alias("s"), F.size(csv_fields("c")).alias("n"),
+                        csv_fields("c")[49_999].alias("last")).first()
+    assert (found.w, found.s, found.n, found.last) == (["a", "b"], ["x"], 50_000, 'q,"r"')
+
+
+def test_a_quote_inside_a_field_does_not_join_fields(spark):
+    from rill.functions.parse import csv_fields
+    assert spark.range(1).select(csv_fields(F.lit('a,b"c,30')).alias("f")).first().f == ["a", 'b"c', "30"]
