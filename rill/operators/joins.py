@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.operators import lateness
@@ -69,55 +69,47 @@ def interval_join(left: DataFrame, right: DataFrame, keys: tuple[str, str],
     return left.join(right, cond, how)
 
 
-def _bucket(col: str, width_us: int):
-    return F.floor(F.unix_micros(F.col(col)) / width_us).cast("bigint")
-
-
-def interval_pairs(left: DataFrame, right: DataFrame, keys: tuple[str, str],
-                   times: tuple[str, str], lower: str = "0 seconds",
-                   upper: str = "1 minute") -> DataFrame:
-    """Inner join on equal keys and ``t1 + lower <= t2 <= t1 + upper``.
+def interval_matches(left: DataFrame, right: DataFrame, keys: tuple[str, str],
+                     times: tuple[str, str], lower: str = "0 seconds",
+                     upper: str = "1 minute") -> DataFrame:
+    """Left join on equal keys and ``t1 + lower <= t2 <= t1 + upper``.
 
     The time condition also becomes part of the equi-join key: time is cut
-    into buckets as wide as the interval, each right row sits in the bucket
-    of ``t2`` and each left row is sent to the (at most two) buckets its
-    interval touches.  A key with very many rows is then compared only
-    within nearby buckets instead of pair by pair over its whole history,
-    and every matching pair is found exactly once (in the bucket of ``t2``).
+    into buckets as wide as the interval, each left row stays in the bucket
+    of ``t1`` and each right row is sent to the (at most two) buckets whose
+    left rows it can match.  A key with very many rows is then compared only
+    within nearby buckets, and one join finds both the pairs and the left
+    rows without a match.
     """
     width = max(duration_seconds(upper) - duration_seconds(lower), 1) * 1_000_000
-    lo = F.col(times[0]) + F.expr(f"INTERVAL {lower}")
-    hi = F.col(times[0]) + F.expr(f"INTERVAL {upper}")
-    first = F.floor(F.unix_micros(lo) / width).cast("bigint")
-    last = F.floor(F.unix_micros(hi) / width).cast("bigint")
-    spread = left.withColumn("_bucket", F.explode(F.sequence(first, last)))
-    bucketed = right.withColumn("_bucket", _bucket(times[1], width))
-    cond = ((F.col(keys[0]) == F.col(keys[1])) & (spread["_bucket"] == bucketed["_bucket"])
+
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / width).cast("bigint")
+
+    earliest = bucket(F.col(times[1]) - F.expr(f"INTERVAL {upper}"))
+    latest = bucket(F.col(times[1]) - F.expr(f"INTERVAL {lower}"))
+    right = right.withColumn("_right_bucket", F.explode(F.sequence(earliest, latest)))
+    left = left.withColumn("_left_bucket", bucket(F.col(times[0])))
+    same = ((F.col(keys[0]) == F.col(keys[1])) & (F.col("_left_bucket") == F.col("_right_bucket"))
             & within(times[0], times[1], lower, upper))
-    return spread.join(bucketed, cond).drop(spread["_bucket"]).drop(bucketed["_bucket"])
+    return left.join(right, same, "left").drop("_left_bucket", "_right_bucket")
 
 
 def replayed_interval_join(left: DataFrame, right: DataFrame, keys: tuple[str, str],
-                           times: tuple[str, str], left_id: str, lower: str = "0 seconds",
+                           times: tuple[str, str], lower: str = "0 seconds",
                            upper: str = "1 minute", delay: str = "2 minutes",
                            batch_col: str = lateness.BATCH) -> DataFrame:
     """What ``interval_join`` emits over recorded inputs replayed per batch.
 
-    Late rows of both sides are dropped by the joint watermark; every kept
-    pair that satisfies the condition is emitted (``interval_pairs``); a
-    kept left row without a match is emitted padded with nulls only if
-    ``t1 + upper`` is before the final watermark, as the stream would have
-    evicted it by then.  ``left_id`` identifies left rows; the unmatched
-    ones are found with an anti-join on it.
+    Late rows of both sides are dropped by the joint watermark and every kept
+    pair that satisfies the condition is emitted.  A kept left row without a
+    match is emitted padded with nulls only if ``t1 + upper`` is before the
+    final watermark, as the stream would have evicted it by then.
     """
     marks = lateness.joint_watermarks(left, times[0], right, times[1], delay, batch_col)
     kept_left = lateness.drop_late(left, times[0], marks, batch_col).drop(batch_col, lateness.WATERMARK)
     kept_right = lateness.drop_late(right, times[1], marks, batch_col).drop(batch_col, lateness.WATERMARK)
-    pairs = interval_pairs(kept_left, kept_right, keys, times, lower, upper)
+    joined = interval_matches(kept_left, kept_right, keys, times, lower, upper)
     final = lateness.joint_closing_watermark(marks, delay)
     evicted = (F.col(times[0]) + F.expr(f"INTERVAL {upper}")) < final
-    unmatched = kept_left.where(evicted).join(pairs.select(left_id), left_id, "left_anti")
-    padded = unmatched.select(*kept_left.columns,
-                              *[F.lit(None).cast(f.dataType).alias(f.name)
-                                for f in kept_right.schema.fields])
-    return pairs.unionByName(padded)
+    return joined.where(F.col(times[1]).isNotNull() | evicted)

@@ -76,10 +76,9 @@ def joint_watermarks(left: DataFrame, left_time: str, right: DataFrame, right_ti
     rm = batch_maxima(right, right_time, batch_col, "rmax")
     both = lm.join(rm, batch_col, "full")
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    return both.select(
-        batch_col,
-        (F.least(F.max("lmax").over(earlier), F.max("rmax").over(earlier))
-         - _interval(delay)).alias(WATERMARK), "lmax", "rmax")
+    left_max, right_max = F.max("lmax").over(earlier), F.max("rmax").over(earlier)
+    smaller = F.when(left_max.isNotNull() & right_max.isNotNull(), F.least(left_max, right_max))
+    return both.select(batch_col, (smaller - _interval(delay)).alias(WATERMARK), "lmax", "rmax")
 
 
 def final_watermark(df: DataFrame, time_col: str, delay: str = "2 minutes") -> Column:

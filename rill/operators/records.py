@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rill.functions.parse import csv_fields, field, to_event_time, to_int32, typed_field
@@ -118,9 +120,11 @@ def parse_csv_people(df: DataFrame, col: str = "value", keep: tuple[str, ...] =
 
 
 def json_object_ok(col: str = "value") -> Column:
-    """True when the line parses as a JSON object with nothing after it."""
-    keys = F.json_object_keys(F.col(col))
-    return keys.isNotNull() & F.rtrim(F.col(col)).endswith("}")
+    """True when the line is exactly one JSON object, white space around it aside."""
+    line = F.btrim(F.col(col), F.lit(" \t\r\n"))
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<_: string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(items) == 1) & items[0].isNotNull() & line.startswith("{") & line.endswith("}"), F.lit(False))
 
 
 def parse_json_records(df: DataFrame, schema: StructType | str, col: str = "value",
@@ -166,16 +170,15 @@ def map_records(df: DataFrame, fn: Callable[[dict], list[dict]],
     """Apply user logic that returns zero, one or many records per input record.
 
     ``fn`` takes a record as a dict and returns a list of dicts matching
-    ``schema``.  The records travel to Python in Arrow batches
-    (``mapInPandas``), so only the user's own logic runs per row.
+    ``schema``.  The records travel to Python in Arrow batches, so integers
+    and nulls arrive as they are and only the user's own logic runs per row.
     """
-    import pandas as pd
+    out = _schema(schema)
+    arrow = to_arrow_schema(out)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            names = (schema.fieldNames() if isinstance(schema, StructType)
-                     else [f.strip().split()[0] for f in schema.split(",")])
-            yield pd.DataFrame(rows, columns=names)
+            rows = [made for record in batch.to_pylist() for made in fn(record)]
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, out)

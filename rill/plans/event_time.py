@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.functions.text import SPACE
@@ -70,6 +70,13 @@ def window_count_append(spark: SparkSession, root: str) -> DataFrame:
     return counts.where(F.col("window_end") <= lateness.closing_watermark(marks, DELAY))
 
 
+def window_top_words(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """The ``k`` most frequent words of each final window; ties by word."""
+    place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("count"), "word"))
+    return (window_count_append(spark, root).withColumn("rank", place).where(F.col("rank") <= k)
+            .select("window_start", "window_end", "rank", "word", "count"))
+
+
 def late_line_audit(spark: SparkSession, root: str, size: str = SIZE,
                     slide: str = SLIDE, delay: str = DELAY) -> DataFrame:
     """Valid lines ignored entirely because all their windows were closed.

@@ -10,7 +10,7 @@ from rill.operators.dedup import deduplicate, first_arrivals
 from rill.operators.records import parse_id_lines as _parse_id_lines
 from rill.operators.windows import windowed_count
 from rill.sources.lines import read_recorded_lines
-from rill.streaming.runner import cluster_parallelism, run_available
+from rill.streaming.runner import run_available
 
 LINES = "id_lines"
 DELAY = "2 minutes"
@@ -44,13 +44,17 @@ def dedup_then_window_count(spark: SparkSession, root: str) -> DataFrame:
     return windowed_count(passed, "ts", [], "10 minutes", name="n")
 
 
-def dedup_bounded_from(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def dedup_bounded_from(spark: SparkSession, folder: str, work: str,
+                       state_partitions: int | None = None) -> DataFrame:
     """De-duplicate the id lines in the Parquet files of ``folder``, keeping state
     only within the watermark; one micro-batch per file.
 
     Once the watermark passes an id's event time plus the delay its state is
     dropped, so the id may pass again: state stays bounded by the ids seen
     within the delay.
+
+    ``state_partitions`` is the number of state store partitions, fixed in the
+    checkpoint at the first start; by default the session's shuffle partitions.
     """
     schema = spark.read.parquet(folder).schema
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
@@ -58,7 +62,7 @@ def dedup_bounded_from(spark: SparkSession, folder: str, work: str) -> DataFrame
         (F.size(F.split(lines["value"], ",")) >= 3) & F.col("ts").isNotNull())
     run_available(deduplicate(rows, ["id"], "ts", DELAY, bounded_state=True),
                   fmt="parquet", path=f"{work}/out", checkpoint=f"{work}/checkpoint",
-                  state_partitions=cluster_parallelism(rows))
+                  state_partitions=state_partitions)
     return spark.read.parquet(f"{work}/out").select("id", "ts", "name")
 
 

@@ -68,6 +68,21 @@ def age_events(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> Da
     return parse_person_lines(lines, ("age", "signed_int"), keep=keep, time_col="ts2")
 
 
+def person_visits(spark: SparkSession, root: str, gap_seconds: int = 600) -> DataFrame:
+    """Visits of each person: sightings on both streams with no longer gap between them.
+
+    Sessions are merged within tasks before the shuffle, so a person seen very
+    often costs one row per task and visit.
+    """
+    left = sightings(spark, root).select("name", F.col("ts1").alias("ts"), F.lit(1).alias("left"))
+    right = age_events(spark, root).select("name", F.col("ts2").alias("ts"), F.lit(0).alias("left"))
+    visit = F.session_window("ts", f"{gap_seconds} seconds")  # sessions that touch are one
+    return left.union(right).groupBy("name", visit).agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.sum("left").alias("left_n"), F.sum(1 - F.col("left")).alias("right_n"),
+    ).select("name", "first_seen", "last_seen", "left_n", "right_n")
+
+
 def join_streams_inner(spark: SparkSession, root: str) -> DataFrame:
     """Every (sighting, age) pair with equal names, over the whole history."""
     left, right = sightings(spark, root), age_events(spark, root)
@@ -86,7 +101,7 @@ def interval_join_left(spark: SparkSession, root: str) -> DataFrame:
     """Left interval join ``ts1 <= ts2 <= ts1 + 1 minute`` of watermarked streams."""
     left = sightings(spark, root, ("line_id", lateness.BATCH)).withColumnRenamed("name", "name1")
     right = age_events(spark, root, (lateness.BATCH,)).withColumnRenamed("name", "name2")
-    joined = replayed_interval_join(left, right, ("name1", "name2"), ("ts1", "ts2"), "line_id",
+    joined = replayed_interval_join(left, right, ("name1", "name2"), ("ts1", "ts2"),
                                     upper="1 minute", delay=DELAY)
     return joined.select("name1", "sex", "ts1", "name2", "age", "ts2")
 

@@ -186,7 +186,8 @@ rv AS (SELECT * FROM r WHERE ts2 IS NOT NULL),
 per AS (SELECT coalesce(x.b, y.b) AS b, x.m AS lm, y.m AS rm
         FROM (SELECT b, max(ts1) AS m FROM lv GROUP BY b) x
         FULL JOIN (SELECT b, max(ts2) AS m FROM rv GROUP BY b) y ON x.b = y.b),
-marks AS (SELECT b, least(max(lm) OVER w, max(rm) OVER w) - INTERVAL 2 MINUTE AS wm FROM per
+marks AS (SELECT b, CASE WHEN max(lm) OVER w IS NOT NULL AND max(rm) OVER w IS NOT NULL
+                         THEN least(max(lm) OVER w, max(rm) OVER w) - INTERVAL 2 MINUTE END AS wm FROM per
           WINDOW w AS (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 lk AS (SELECT lv.* FROM lv JOIN marks USING (b) WHERE wm IS NULL OR ts1 > wm),
 rk AS (SELECT rv.* FROM rv JOIN marks USING (b) WHERE wm IS NULL OR ts2 > wm)

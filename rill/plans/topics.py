@@ -11,7 +11,7 @@ from rill.operators.lateness import final_watermark
 from rill.operators.tokens import tokenize
 from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
-from rill.streaming.runner import cluster_parallelism, run_available
+from rill.streaming.runner import run_available
 from rill.streaming.sinks import table_overwrite, topic_log_writer, topic_message
 from rill.sources.topic import (
     RECORD_COLUMNS,
@@ -36,6 +36,17 @@ def topic_words(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return tokenize(text, "text", SPACE, keep=list(keep))
 
 
+def topic_latest_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The current state of a keyed log: the last record of each key per partition.
+
+    A last record without a value deletes its key; records without a key
+    belong to no state.
+    """
+    last = F.max(F.struct("offset", "value", "timestamp")).alias("last")
+    return (_log(spark, root).where("key is not null").groupBy("topic", "partition", "key").agg(last)
+            .select("topic", "partition", "key", "last.*").where("value is not null"))
+
+
 def decode_topic_values(spark: SparkSession, root: str) -> DataFrame:
     """Keys and payloads of every record as text."""
     return decode_records(_log(spark, root))
@@ -83,19 +94,23 @@ def topic_event_window_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_topic_word_counts(spark: SparkSession, root: str, work: str,
-                              out_topic: str = "word-counts") -> DataFrame:
+                              out_topic: str = "word-counts",
+                              state_partitions: int | None = None) -> DataFrame:
     """Stream topic ``lines``, count words and publish ``word,count`` messages.
 
     Update mode: each micro-batch publishes one unkeyed message per word it
     changed, carrying the running total, to a topic log under ``work``; the
     checkpoint lets a restart resume without recounting.
+
+    ``state_partitions`` is the number of state store partitions, fixed in the
+    checkpoint at the first start; by default the session's shuffle partitions.
     """
     log = read_topic_log(spark, root, LOG, stream=True)
     counts = count_by(topic_words(offset_range(log, TOPIC)), "word")
     messages = topic_message(counts, ["word", "count"])
     run_available(messages, foreach_batch=topic_log_writer(f"{work}/topic", out_topic),
                   checkpoint=f"{work}/checkpoint", mode="update",
-                  state_partitions=cluster_parallelism(messages))
+                  state_partitions=state_partitions)
     return spark.read.parquet(f"{work}/topic")
 
 
@@ -131,11 +146,14 @@ def mark_tail_start(spark: SparkSession, log_folder: str, work: str) -> DataFram
 
 
 def run_tail_word_count(spark: SparkSession, log_folder: str, work: str,
-                        topic: str = TOPIC) -> DataFrame:
+                        topic: str = TOPIC, state_partitions: int | None = None) -> DataFrame:
     """Word count of the records that arrived after ``mark_tail_start``.
 
     The start offsets (one row per partition) join the stream of the log;
     complete mode replaces the result table each batch.
+
+    ``state_partitions`` is the number of state store partitions, fixed in the
+    checkpoint at the first start; by default the session's shuffle partitions.
     """
     schema = spark.read.parquet(log_folder).schema
     log = spark.readStream.schema(schema).parquet(log_folder)
@@ -145,5 +163,5 @@ def run_tail_word_count(spark: SparkSession, log_folder: str, work: str,
     counts = count_by(topic_words(records), "word")
     run_available(counts, foreach_batch=table_overwrite(f"{work}/table"),
                   checkpoint=f"{work}/checkpoint", mode="complete",
-                  state_partitions=cluster_parallelism(counts))
+                  state_partitions=state_partitions)
     return spark.read.parquet(f"{work}/table")

@@ -16,8 +16,8 @@ from rill.operators.tokens import tokenize
 from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
 from rill.sources.lines import read_recorded_lines, stamp_arrival
-from rill.streaming.runner import cluster_parallelism, run_available
-from rill.streaming.sinks import publish_table, write_topic_log
+from rill.streaming.runner import run_available
+from rill.streaming.sinks import BATCH_SHIFT, publish_table, write_topic_log
 
 LINES = "word_lines"
 
@@ -131,21 +131,25 @@ def word_count_to_topic(spark: SparkSession, root: str) -> DataFrame:
                               F.col("value").cast("binary").alias("value"), "batch_id")
     write_topic_log(unkeyed, f"{work}/topic", "word-counts", "batch_id")
     log = spark.read.parquet(f"{work}/topic")
-    return log.select(F.shiftright("offset", 33).alias("batch_id"),
+    return log.select(F.shiftright("offset", BATCH_SHIFT).alias("batch_id"),
                       decode_utf8("value").alias("value")).distinct()
 
 
 def publish_word_counts(spark: SparkSession, lines_stream: DataFrame, name: str,
-                        root: str, sep: str = NON_WORD) -> DataFrame:
+                        root: str, sep: str = NON_WORD,
+                        state_partitions: int | None = None) -> DataFrame:
     """Run a live word count that publishes its full result as table ``name``.
 
     The stream runs until the available input is processed; the table stays
     readable by SQL afterwards.
+
+    ``state_partitions`` is the number of state store partitions, fixed in the
+    checkpoint at the first start; by default the session's shuffle partitions.
     """
     counts = word_count(lines_stream, sep)
     run_available(counts, foreach_batch=publish_table(name, f"{root}/table", spark),
                   checkpoint=f"{root}/checkpoint", mode="complete",
-                  state_partitions=cluster_parallelism(counts))
+                  state_partitions=state_partitions)
     return spark.table(name)
 
 

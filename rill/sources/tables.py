@@ -17,55 +17,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _thin_scan(df: DataFrame) -> int | None:
-    """Cores to spread over when the scan of ``df`` has fewer partitions, else None."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Spark Connect clients see neither the context nor the scan's
-        # partitions; the scan is then left as it is.
-        return None
-    return cores if partitions < cores else None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small table stored as one file with one row group is read by a single
-    task, and everything fused into that scan (parsing, tokenising, partial
-    aggregation) would run on one core.  Such a scan is redistributed
-    round-robin; a large input already has enough partitions and is left
-    alone, so no shuffle is added where it would cost.  Filters and column
-    pruning still reach the scan below the redistribution.
-    """
-    cores = _thin_scan(df)
-    return df.repartition(cores) if cores else df
-
-
 def read_table(spark: SparkSession, root: str, name: str, stream: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``root`` (``<root>/<name>.parquet``, file or folder).
 
-    A scan that is thinner than the cluster is spread over the cores (see
-    ``spread``), as a batch and as a stream.  As a stream the table is a
-    replayable file source: a single Parquet file is watched through its
-    folder with a file-name filter, a folder directly.  Column pruning and filters reach the Parquet scan
-    either way.
+    As a stream the table is a replayable file source: a single Parquet file is
+    watched through its folder with a file-name filter, a folder directly.
+    Column pruning and filters reach the Parquet scan either way.
     """
     path = table_path(root, name)
     batch = spark.read.parquet(path)
     if not stream:
-        return spread(batch)
+        return batch
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
-        stream_df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    else:
-        stream_df = reader.parquet(path)
-    # A micro-batch of a thin table is read by as few tasks as its batch scan;
-    # spread it the same way (a large table keeps its own partitioning).
-    cores = None if max_files_per_trigger else _thin_scan(batch)
-    return stream_df.repartition(cores) if cores else stream_df
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)

@@ -78,16 +78,6 @@ def run_available(df: DataFrame, *, timeout: float | None = None, **kwargs) -> S
     return query
 
 
-def cluster_parallelism(df: DataFrame) -> int | None:
-    """The cluster's default parallelism: a state partition count that keeps
-    every core busy with state updates (None where the client cannot see it,
-    as with Spark Connect; the session's setting then applies)."""
-    try:
-        return df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return None
-
-
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Wait until a running query has processed all available input."""
     query.processAllAvailable()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.functions.text import encode_value
@@ -44,55 +44,44 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str,
                  options={"kafka.bootstrap.servers": servers, "topic": topic})
 
 
+# Bits of an offset below the batch number: 16 for the writing task, 28 for
+# the message's place in that task.
+BATCH_SHIFT, TASK_SHIFT = 44, 28
+
+
+def _log_records(messages: DataFrame, topic: str, partitions: int, batch: Column) -> DataFrame:
+    """``key, value`` messages in the connector's record layout.
+
+    Keyed messages go to the partition of their key's hash, unkeyed ones
+    spread over all partitions.  Messages are written by the tasks that hold
+    them: an offset is made of the batch, the task and the message's place in
+    the task, so it is unique and grows with the batch within a partition.
+    """
+    place = F.monotonically_increasing_id()
+    offset = (F.shiftleft(batch.cast("bigint"), BATCH_SHIFT)
+              + F.shiftleft(F.shiftright(place, 33), TASK_SHIFT) + place.bitwiseAND(F.lit((1 << 33) - 1)))
+    part = (F.when(F.col("key").isNull(), F.pmod(F.xxhash64("value", place), F.lit(partitions)))
+             .otherwise(F.pmod(F.hash("key"), F.lit(partitions))))
+    return messages.select("key", "value", F.lit(topic).alias("topic"), part.cast("int").alias("partition"),
+                           offset.alias("offset"), F.current_timestamp().alias("timestamp"),
+                           F.lit(1).alias("timestampType"))
+
+
 def topic_log_writer(path: str, topic: str, partitions: int = 8) -> BatchWriter:
     """Append each batch's ``key``/``value`` messages to a Parquet topic log.
 
-    The log has the connector's record layout.  Keyed messages go to the
-    partition of their key's hash (so one key's messages stay in order in
-    one partition); unkeyed ones spread over all partitions.  Each log
-    partition is appended by one task per batch, like a partition leader:
-    its offsets are ``batch_id * 2**33`` plus the message's position in
-    that task, unique and increasing within the partition.  A replayed
-    batch overwrites its own folder with the same records.
+    A replayed batch overwrites its own folder.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("value", F.rand(batch_id)),
-                                                       F.lit(partitions)))
-        part = part.otherwise(F.pmod(F.hash("key"), F.lit(partitions))).cast("int")
-        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-        records = (batch.select("key", "value").withColumn("partition", part)
-                        .repartition(partitions, "partition")
-                        .withColumn("topic", F.lit(topic))
-                        .withColumn("offset", F.lit(batch_id).cast("bigint") * F.lit(1 << 33) + position)
-                        .withColumn("timestamp", F.current_timestamp())
-                        .withColumn("timestampType", F.lit(1)))
-        (records.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-                .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+        records = _log_records(batch, topic, partitions, F.lit(batch_id))
+        records.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
 def write_topic_log(messages: DataFrame, path: str, topic: str, batch_col: str,
                     partitions: int = 8) -> None:
-    """Append messages computed for many micro-batches at once to a topic log.
-
-    ``messages`` has ``key``, ``value`` and the micro-batch number
-    ``batch_col``.  Partitions and offsets follow ``topic_log_writer``: a
-    log partition is appended by one task, and an offset is the batch number
-    times ``2**33`` plus the message's position in that task, so offsets
-    grow with the batch within every partition.
-    """
-    part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("value", F.col(batch_col)),
-                                                   F.lit(partitions)))
-    part = part.otherwise(F.pmod(F.hash("key"), F.lit(partitions))).cast("int")
-    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    records = (messages.withColumn("partition", part)
-                       .repartition(partitions, "partition")
-                       .withColumn("topic", F.lit(topic))
-                       .withColumn("offset", F.col(batch_col).cast("bigint") * F.lit(1 << 33) + position)
-                       .withColumn("timestamp", F.current_timestamp())
-                       .withColumn("timestampType", F.lit(1)))
-    (records.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-            .write.mode("append").parquet(path))
+    """Append messages of many micro-batches, numbered by ``batch_col``, to a topic log."""
+    _log_records(messages, topic, partitions, F.col(batch_col)).write.mode("append").parquet(path)
 
 
 def publish_table(name: str, root: str, spark=None) -> BatchWriter:

@@ -157,7 +157,7 @@ def test_replayed_batches_do_not_duplicate(spark, work_dir):
 
 
 def test_write_topic_log_orders_offsets_by_batch(spark, work_dir):
-    from rill.streaming.sinks import write_topic_log
+    from rill.streaming.sinks import BATCH_SHIFT, write_topic_log
     rows = [(None, f"w{i},{b}".encode(), b) for b in range(3) for i in range(40)] + \
            [(b"hot", b"h,1", 0), (b"hot", b"h,2", 2)]
     messages = spark.createDataFrame(rows, "key binary, value binary, batch_id bigint").repartition(5)
@@ -166,7 +166,7 @@ def test_write_topic_log_orders_offsets_by_batch(spark, work_dir):
     assert log.count() == 122
     assert log.select("partition", "offset").distinct().count() == 122
     per = {(r.partition, r.batch): r.n for r in log.groupBy(
-        "partition", F.shiftright("offset", 33).alias("batch")).agg(F.count("*").alias("n")).collect()}
+        "partition", F.shiftright("offset", BATCH_SHIFT).alias("batch")).agg(F.count("*").alias("n")).collect()}
     assert sum(per.values()) == 122 and {b for _, b in per} == {0, 1, 2}
     hot = sorted((bytes(r.value), r.offset) for r in log.where(F.col("key").isNotNull()).collect())
     assert hot[0][0] == b"h,1" and hot[0][1] < hot[1][1]

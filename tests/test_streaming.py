@@ -67,12 +67,11 @@ def test_dedup_sequence(spark, work_dir):
     q = start(deduplicate(rows, ["id"], "ts"), fmt="memory", query_name="dedup_seq",
               checkpoint=f"{work_dir}/ck", trigger={"processingTime": "100 milliseconds"})
     try:
-        for line in ["1,2019-09-14 11:50:00,dog", "2,2019-09-14 11:51:00,dog",
-                     "1,2019-09-14 11:50:00,dog", "3,2019-09-14 11:53:00,dog",
-                     "1,2019-09-14 11:50:00,dog", "4,2019-09-14 11:45:00,dog"]:
+        for line in ["a7,2024-02-29 08:00:10,first", "a7,2024-02-29 08:00:40,renamed",
+                     "b2,2024-02-29 08:06:00,first", "c5,2024-02-29 08:03:59,late", "b2,2024-02-29 08:06:00,first"]:
             feed.add(line)
             q.processAllAvailable()
-        assert sorted(r.id for r in spark.table("dedup_seq").collect()) == ["1", "2", "3"]
+        assert sorted(tuple(r)[0] for r in spark.table("dedup_seq").select("id").collect()) == ["a7", "b2"]
     finally:
         q.stop()
 
@@ -95,8 +94,8 @@ def test_dedup_with_rocksdb_state(spark, work_dir):
             else:
                 spark.conf.set(k, v)
     try:
-        for line in ["1,2019-09-14 11:50:00,dog", "1,2019-09-14 11:52:00,dog", "2,2019-09-14 11:40:00,late",
-                     "3,2019-09-14 11:53:00,cat"]:
+        for line in ["1,2024-02-29 20:10:00,x", "1,2024-02-29 20:12:00,y", "2,2024-02-29 20:01:00,late",
+                     "3,2024-02-29 20:30:00,z"]:
             feed.add(line)
             q.processAllAvailable()
         assert sorted(r.id for r in spark.table("dedup_rocks").collect()) == ["1", "3"]
@@ -113,14 +112,16 @@ def person_streams(spark, work_dir):
     return left_feed, right_feed, left, right
 
 
-PEOPLE = [("lisi", "female", "11:50", 18, "11:50"), ("zs", "male", "11:51", 19, "11:51"),
-          ("ww", "female", "11:52", 20, "11:52"), ("zhiling", "female", "11:53", 22, "11:53"),
-          ("fengjie", "female", "11:54", 98, "11:55"), ("yifei", "female", "11:55", 30, "11:54")]
+# Made up for the test: Orla's and Kofi's ages follow within a minute, Pia's comes first, Edda's too late.
+LEFT = ["Orla,female,2024-05-01 09:00:00", "Kofi,male,2024-05-01 09:00:30", "Pia,female,2024-05-01 09:02:00",
+        "Edda,female,2024-05-01 09:03:00"]
+RIGHT = ["Orla,21,2024-05-01 09:00:45", "Kofi,8,2024-05-01 09:01:30", "Pia,20,2024-05-01 09:01:59",
+         "Edda,52,2024-05-01 09:04:01"]
 
 
 def feed_people(left_feed, right_feed):
-    left_feed.add(*[f"{n},{s},2019-09-16 {a}:00" for n, s, a, _, _ in PEOPLE])
-    right_feed.add(*[f"{n},{g},2019-09-16 {b}:00" for n, _, _, g, b in PEOPLE])
+    left_feed.add(*LEFT)
+    right_feed.add(*RIGHT)
 
 
 def test_stream_joins_keep_state(spark, work_dir):
@@ -134,19 +135,19 @@ def test_stream_joins_keep_state(spark, work_dir):
         feed_people(lf, rf)
         plain.processAllAvailable()
         marked.processAllAvailable()
-        assert len(spark.table("j_plain").collect()) == 6
-        assert len(spark.table("j_marked").collect()) == 6
-        lf.add("x,male,2019-09-16 12:10:00")
-        rf.add("y,1,2019-09-16 12:10:00")
+        assert len(spark.table("j_plain").collect()) == 4
+        assert len(spark.table("j_marked").collect()) == 4
+        lf.add("Ada,female,2024-05-01 10:00:00")
+        rf.add("Bo,1,2024-05-01 10:00:00")
         plain.processAllAvailable()
         marked.processAllAvailable()
-        rf.add("lisi,5,2019-09-16 11:00:00", "zs,6,2019-09-16 12:11:00")
+        rf.add("Orla,5,2024-05-01 08:00:00", "Kofi,6,2024-05-01 10:01:00")
         plain.processAllAvailable()
         marked.processAllAvailable()
         plain_names = sorted(r.name for r in spark.table("j_plain").collect())
         marked_names = sorted(r.name for r in spark.table("j_marked").collect())
-        assert plain_names.count("lisi") == 2 and plain_names.count("zs") == 2
-        assert marked_names.count("lisi") == 1 and marked_names.count("zs") == 2
+        assert plain_names.count("Orla") == 2 and plain_names.count("Kofi") == 2
+        assert marked_names.count("Orla") == 1 and marked_names.count("Kofi") == 2
     finally:
         plain.stop()
         marked.stop()
@@ -163,18 +164,18 @@ def test_interval_join_emits_unmatched_after_both_advance(spark, work_dir):
         feed_people(lf, rf)
         q.processAllAvailable()
         rows = spark.table("j_interval").collect()
-        assert sorted(r.name1 for r in rows) == ["fengjie", "lisi", "ww", "zhiling", "zs"]
-        lf.add("x,male,2019-09-16 12:10:00")
+        assert sorted(r.name1 for r in rows) == ["Kofi", "Orla"]
+        lf.add("Ada,female,2024-05-01 10:00:00")
         q.processAllAvailable()
-        assert not [r for r in spark.table("j_interval").collect() if r.name1 == "yifei"]
-        rf.add("y,1,2019-09-16 12:10:00")
+        assert not [r for r in spark.table("j_interval").collect() if r.name2 is None]
+        rf.add("Bo,1,2024-05-01 10:00:00")
         q.processAllAvailable()
         q.processAllAvailable()
-        lf.add("z,male,2019-09-16 12:20:00")
-        rf.add("z,1,2019-09-16 12:20:00")
+        lf.add("Ada,female,2024-05-01 10:20:00")
+        rf.add("Ada,1,2024-05-01 10:20:00")
         q.processAllAvailable()
-        yifei = [r for r in spark.table("j_interval").collect() if r.name1 == "yifei"]
-        assert len(yifei) == 1 and yifei[0].name2 is None
+        alone = sorted(r.name1 for r in spark.table("j_interval").collect() if r.name2 is None)
+        assert alone == ["Ada", "Edda", "Pia"]
     finally:
         q.stop()
 
@@ -375,7 +376,7 @@ def test_hourly_interval_join_equals_live_stream(spark, work_dir):
     left_t = recorded(HOURLY_LEFT, ("sex", "text")).withColumnRenamed("name", "name1")
     right_t = recorded(HOURLY_RIGHT, ("age", "signed_int")).withColumnRenamed("name", "name2") \
         .drop("line_id")
-    joined = replayed_interval_join(left_t, right_t, ("name1", "name2"), ("ts1", "ts2"), "line_id")
+    joined = replayed_interval_join(left_t, right_t, ("name1", "name2"), ("ts1", "ts2"))
     once = sorted((r.name1, r.ts1, r.name2, r.ts2) for r in joined.collect())
     assert once == live
     assert any(r[2] is None for r in once)

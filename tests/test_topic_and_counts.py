@@ -51,9 +51,10 @@ def test_offset_json_for_bounded_reads():
     assert offsets_json("lines", {1: 5, 0: 200001}) == '{"lines": {"0": 200001, "1": 5}}'
 
 
-def test_spread_only_thin_inputs(spark):
-    from rill.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 100, 1, cores * 4)
-    assert spread(wide) is wide
+def test_a_table_keeps_its_scan_partitions(spark, work_dir):
+    from rill.sources.tables import read_table
+    for files in (1, 3):
+        root = f"{work_dir}/{files}"
+        spark.range(0, 90, 1, files).write.parquet(f"{root}/numbers.parquet")
+        plan = read_table(spark, root, "numbers").groupBy("id").count()._jdf.queryExecution().optimizedPlan().toString()
+        assert "Repartition" not in plan
