@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,13 @@ STOP_AT = dt.datetime(2019, 9, 5, tzinfo=dt.timezone.utc)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """False only if there is no such path; any other read error is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

@@ -57,3 +57,16 @@ def test_no_watermark_until_both_streams_have_rows(spark):
     assert sorted((r.n1, r.n2) for r in joined.collect()) == [("Orla", "Orla"), ("Pia", "Pia")]
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" not in plan
+
+
+def test_upsert_inserts_or_rewrites_each_occurrence(spark):
+    from rill.plans.delivery import upsert_values
+
+    def merge(table, values):
+        return upsert_values(table, spark.createDataFrame([(v,) for v in values], "value int"))
+
+    first = merge(None, [1, 2, 2, 3, 3, 3, None])
+    assert sorted(r.id for r in first.collect()) == [1, 3, 200, 300]
+    second = merge(first, [1, 5, 200])
+    assert sorted(r.id for r in second.collect()) == [3, 5, 100, 300, 20000]
+    assert sorted(r.id for r in merge(merge(None, [1, 100]), [1]).collect()) == [100]

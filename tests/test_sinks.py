@@ -111,7 +111,7 @@ def test_topic_log_offsets_unique_per_partition(spark, work_dir):
 def test_upsert_rewrites_present_keys(spark):
     table = spark.createDataFrame([(1,), (2,)], "id bigint")
     batch = spark.createDataFrame([(2,), (3,), (3,)], "value int")
-    assert sorted(r.id for r in upsert_values(table, batch).collect()) == [1, 3, 200]
+    assert sorted(r.id for r in upsert_values(table, batch).collect()) == [1, 200, 300]
     first = upsert_values(None, spark.createDataFrame([(7,)], "value int"))
     second = upsert_values(first, spark.createDataFrame([(7,)], "value int"))
     third = upsert_values(second, spark.createDataFrame([(7,)], "value int"))
