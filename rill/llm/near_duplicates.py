@@ -12,8 +12,10 @@ elements that remain cannot bring the overlap up to the threshold.
 under random orders.  A set has 48 keys, so two sets with a Jaccard similarity of 0.75 share
 none with a chance of about one in 80 million, while sets that only share a passage rarely do.
 No key's group is gathered or paired off.  First each set is compared with one pivot of its
-keys, and links form components.  Then only sets that share a key but lie in different
-components are compared, after a parity bitmap has shown that they may be similar at all.
+keys, and links form components.  A key's pivot is its most central set, the one whose keys
+meet the most sets: edited copies are closer to the text they stem from than to each other.
+Then only sets that share a key but lie in different components are compared, after a parity
+bitmap has shown that they may be similar at all.
 """
 
 from __future__ import annotations
@@ -182,10 +184,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     first = sets.join(leaders.select("leader").distinct(), F.col("doc_id") == F.col("leader"), "left_semi")
 
     postings = first.select("doc_id", F.explode("keys").alias("key"))
-    pivots = (postings.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).alias("p"), F.count("*").alias("n"))
-              .where("n > 1").select("key", F.col("p.doc_id").alias("pivot")))
-    shared = postings.join(pivots, "key").checkpoint()
-    chosen = (shared.where("doc_id <> pivot").groupBy("doc_id", "pivot").count().groupBy("doc_id")
+    met = postings.groupBy("key").agg(F.count("*").alias("met")).where("met > 1")
+    shared = postings.join(met, "key").checkpoint()
+    central = shared.groupBy("doc_id").agg(F.sum("met").alias("centrality"))
+    pivots = (shared.join(central, "doc_id").groupBy("key").agg(F.max(F.struct("centrality", "doc_id")).alias("p"))
+              .select("key", F.col("p.doc_id").alias("pivot")))
+    chosen = (shared.join(pivots, "key").where("doc_id <> pivot").groupBy("doc_id", "pivot").count().groupBy("doc_id")
               .agg(F.max(F.struct("count", "pivot")).alias("p")).select(F.col("p.pivot").alias("pivot"), F.col("doc_id").alias("other")))
     links = linked_pairs(texts, chosen).checkpoint()
 
