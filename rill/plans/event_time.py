@@ -11,7 +11,8 @@ from rill.operators.aggregates import sorted_result
 from rill.operators.quarantine import bad_timed_lines
 from rill.operators.tokens import parse_timed_lines, timed_tokens as _timed_tokens, tokenize
 from rill.operators.windows import flatten_window, floor_time, window_column, windowed_count
-from rill.sources.lines import read_recorded_lines
+from rill.sources.lines import read_delivered_lines, read_recorded_lines
+from rill.streaming.runner import run_available
 
 LINES = "timed_lines"
 SIZE, SLIDE, DELAY = "10 minutes", "2 minutes", "2 minutes"
@@ -70,6 +71,22 @@ def window_count_append(spark: SparkSession, root: str) -> DataFrame:
     return counts.where(F.col("window_end") <= lateness.closing_watermark(marks, DELAY))
 
 
+def window_counts_delivered(spark: SparkSession, folder: str, work: str,
+                            state_partitions: int | None = None) -> DataFrame:
+    """Write the append-mode window counts of the line files in ``folder`` to
+    Parquet files; one micro-batch per file.
+
+    Call it again after more files arrive: open windows and the watermark are
+    in the checkpoint, so no window is lost or written twice.  Returns all
+    windows written so far.
+    """
+    tokens = _timed_tokens(read_delivered_lines(spark, folder), keep=(), pos=None)
+    counts = windowed_count(tokens, "ts", ["word"], SIZE, SLIDE, DELAY)
+    run_available(counts, fmt="parquet", path=f"{work}/out", checkpoint=f"{work}/checkpoint",
+                  state_partitions=state_partitions, late_at_once=True)
+    return spark.read.parquet(f"{work}/out")
+
+
 def window_top_words(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """The ``k`` most frequent words of each final window; ties by word."""
     place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("count"), "word"))

@@ -9,7 +9,7 @@ from rill.operators import lateness
 from rill.operators.dedup import deduplicate, first_arrivals
 from rill.operators.records import parse_id_lines as _parse_id_lines
 from rill.operators.windows import windowed_count
-from rill.sources.lines import read_recorded_lines
+from rill.sources.lines import read_delivered_lines, read_recorded_lines
 from rill.streaming.runner import run_available
 
 LINES = "id_lines"
@@ -44,6 +44,11 @@ def dedup_then_window_count(spark: SparkSession, root: str) -> DataFrame:
     return windowed_count(passed, "ts", [], "10 minutes", name="n")
 
 
+def _stream_rows(lines: DataFrame) -> DataFrame:
+    return _parse_id_lines(lines, keep=("value",)).where(
+        (F.size(F.split("value", ",")) >= 3) & F.col("ts").isNotNull()).select("id", "ts", "name")
+
+
 def dedup_bounded_from(spark: SparkSession, folder: str, work: str,
                        state_partitions: int | None = None) -> DataFrame:
     """De-duplicate the id lines in the Parquet files of ``folder``, keeping state
@@ -56,16 +61,28 @@ def dedup_bounded_from(spark: SparkSession, folder: str, work: str,
     ``state_partitions`` is the number of state store partitions, fixed in the
     checkpoint at the first start; by default the session's shuffle partitions.
     """
-    schema = spark.read.parquet(folder).schema
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
-    rows = _parse_id_lines(lines, keep=()).where(
-        (F.size(F.split(lines["value"], ",")) >= 3) & F.col("ts").isNotNull())
+    rows = _stream_rows(read_delivered_lines(spark, folder))
     run_available(deduplicate(rows, ["id"], "ts", DELAY, bounded_state=True),
                   fmt="parquet", path=f"{work}/out", checkpoint=f"{work}/checkpoint",
                   state_partitions=state_partitions)
     return spark.read.parquet(f"{work}/out").select("id", "ts", "name")
 
 
+def dedup_delivered(spark: SparkSession, folder: str, work: str,
+                    state_partitions: int | None = None) -> DataFrame:
+    """De-duplicate the id lines in the Parquet files of ``folder``; one
+    micro-batch per file.
+
+    Call it again after more files arrive: passed ids and the watermark are in
+    the checkpoint, so an id that passed before stays suppressed.  Returns all
+    rows written so far.
+    """
+    rows = _stream_rows(read_delivered_lines(spark, folder))
+    run_available(deduplicate(rows, ["id"], "ts", DELAY), fmt="parquet", path=f"{work}/out",
+                  checkpoint=f"{work}/checkpoint", state_partitions=state_partitions, late_at_once=True)
+    return spark.read.parquet(f"{work}/out").select("id", "ts", "name")
+
+
 def dedup_by_hour(spark: SparkSession, root: str, delay: str = DELAY) -> DataFrame:
     """Per arrival hour, what the de-duplication did with the valid id rows.
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.operators import lateness
 from rill.operators.tokens import int_tokens as _int_tokens
-from rill.plans.word_counts import batch_ids
-from rill.sources.lines import read_recorded_lines
+from rill.sources.lines import read_delivered_lines, read_recorded_lines
 from rill.streaming.runner import start
 from rill.streaming.sinks import batch_files, fan_out, table_overwrite
 
@@ -24,27 +22,6 @@ def int_tokens(spark: SparkSession, root: str) -> DataFrame:
     return _int_tokens(_lines(spark, root)).select("line_id", "pos", "token", "value")
 
 
-def batched_integers(lines: DataFrame) -> DataFrame:
-    """``batch_id, value``: valid integers with the hourly micro-batch they arrive in."""
-    tokens = _int_tokens(lateness.with_batch(lines, "arrival_ts"),
-                         keep=(lateness.BATCH,), pos=None)
-    return (tokens.where(F.col("value").isNotNull())
-                  .join(batch_ids(lines), lateness.BATCH)
-                  .select("batch_id", "value"))
-
-
-def int_fan_out(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every per-batch folder the fan-out job writes (valid integers only)."""
-    return batched_integers(_lines(spark, root))
-
-
-def int_last_batch_table(spark: SparkSession, root: str) -> DataFrame:
-    """The database table after the run: the latest batch with a valid integer."""
-    rows = batched_integers(_lines(spark, root))
-    last = rows.select(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == last).select("value")
-
-
 def integer_fan_out(root: str):
     """``foreachBatch`` writer for integer tokens (``token, value``).
 
@@ -53,18 +30,18 @@ def integer_fan_out(root: str):
     JSON and replaces the table ``<root>/table``; a batch without one writes
     nothing.  The batch is cached once for all writes and released after.
     """
-    deliver = fan_out(batch_files(f"{root}/batches", "json"), table_overwrite(f"{root}/table"))
+    quarantine = batch_files(f"{root}/quarantine", "json")
+    folders, table = batch_files(f"{root}/batches", "json"), table_overwrite(f"{root}/table")
 
-    def write(tokens: DataFrame, batch_id: int) -> None:
-        tokens.persist()
-        try:
-            invalid = tokens.where(F.col("value").isNull()).select("token")
-            if not invalid.isEmpty():
-                invalid.write.mode("overwrite").json(f"{root}/quarantine/{batch_id}")
-            deliver(tokens.where(F.col("value").isNotNull()).select("value"), batch_id)
-        finally:
-            tokens.unpersist()
-    return write
+    def deliver(tokens: DataFrame, batch_id: int) -> None:
+        invalid = tokens.where(F.col("value").isNull()).select("token")
+        if not invalid.isEmpty():
+            quarantine(invalid, batch_id)
+        valid = tokens.where(F.col("value").isNotNull()).select("value")
+        if not valid.isEmpty():
+            folders(valid, batch_id)
+            table(valid, batch_id)
+    return fan_out(deliver)
 
 
 def run_integer_fan_out(lines: DataFrame, root: str, trigger: dict | None = None):
@@ -72,3 +49,24 @@ def run_integer_fan_out(lines: DataFrame, root: str, trigger: dict | None = None
     tokens = _int_tokens(lines, keep=(), pos=None).select("token", "value")
     return start(tokens, foreach_batch=integer_fan_out(root), checkpoint=f"{root}/checkpoint",
                  mode="append", trigger=trigger)
+
+
+def fan_out_delivered(spark: SparkSession, folder: str, work: str) -> None:
+    """Fan out the integer lines in the files of ``folder``, one micro-batch per file."""
+    query = run_integer_fan_out(read_delivered_lines(spark, folder), work, trigger={"availableNow": True})
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def fan_out_batches(spark: SparkSession, work: str) -> DataFrame:
+    """``batch_id, value``: the rows in the per-batch folders of a fan-out job."""
+    rows = spark.read.schema("value int").option("recursiveFileLookup", "true").json(f"{work}/batches")
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)/[^/]*$", 1)
+    return rows.select(batch.cast("bigint").alias("batch_id"), "value")
+
+
+def fan_out_table(spark: SparkSession, work: str) -> DataFrame:
+    """``value``: the table a fan-out job keeps, which holds its latest non-empty batch."""
+    return spark.read.parquet(f"{work}/table")

@@ -230,21 +230,6 @@ FROM (SELECT line_id, CAST(unnest(range(len(t))) AS INTEGER) AS pos, unnest(t) A
             WHERE {_f(_NONWORD_KEEP, 'value')}))
 """
 
-_INT_BATCHES = f"""
-WITH hours AS (SELECT b, CAST(row_number() OVER (ORDER BY b) - 1 AS BIGINT) AS batch_id
-               FROM (SELECT DISTINCT {_f(_HOUR, 'arrival_ts')} AS b FROM int_lines)),
-tokens AS (SELECT {_f(_HOUR, 'arrival_ts')} AS b, unnest({_f(_NONWORD_LIST, 'value')}) AS token
-           FROM int_lines WHERE {_f(_NONWORD_KEEP, 'value')}),
-valid AS (SELECT batch_id, {_f(_UNSIGNED_INT, 'token')} AS value FROM tokens JOIN hours USING (b))
-"""
-
-INT_FAN_OUT_SQL = _INT_BATCHES + "SELECT batch_id, value FROM valid WHERE value IS NOT NULL"
-
-INT_LAST_BATCH_TABLE_SQL = _INT_BATCHES + """
-SELECT value FROM valid WHERE value IS NOT NULL
-  AND batch_id = (SELECT max(batch_id) FROM valid WHERE value IS NOT NULL)
-"""
-
 _RUNNING = """
 WITH hours AS (SELECT b, CAST(row_number() OVER (ORDER BY b) - 1 AS BIGINT) AS batch_id
                FROM (SELECT DISTINCT {hour} AS b FROM word_lines)),
@@ -257,10 +242,6 @@ WORD_COUNT_UPDATE_SQL = _RUNNING.format(
     hour=_f(_HOUR, "arrival_ts"), tokens=_f(_SPACE_LIST, "value"), keep=_f(_SPACE_KEEP, "value")) + \
     "SELECT b AS batch_start, word, CAST(count AS BIGINT) AS count FROM running"
 
-WORD_COUNT_TO_TOPIC_SQL = _RUNNING.format(
-    hour=_f(_HOUR, "arrival_ts"), tokens=_f(_NONWORD_LIST, "value"), keep=_f(_NONWORD_KEEP, "value")) + \
-    "SELECT batch_id, word || ',' || CAST(count AS VARCHAR) AS value FROM running JOIN hours USING (b)"
-
 NONWORD_WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count
 FROM (SELECT unnest({_f(_NONWORD_LIST, 'value')}) AS word FROM word_lines
@@ -287,7 +268,6 @@ BY_JOB = {
     "published_word_counts": NONWORD_WORD_COUNT_SQL,
     "live_top_words": LIVE_TOP_WORDS_SQL,
     "word_count_update": WORD_COUNT_UPDATE_SQL,
-    "word_count_to_topic": WORD_COUNT_TO_TOPIC_SQL,
     "timed_tokens": TIMED_TOKENS_SQL,
     "timed_lines_quarantine": TIMED_LINES_QUARANTINE_SQL,
     "event_window_count_sorted": EVENT_WINDOW_COUNT_SQL,
@@ -311,6 +291,4 @@ BY_JOB = {
     "topic_partition_offsets": TOPIC_PARTITION_OFFSETS_SQL,
     "topic_range_records": TOPIC_RANGE_RECORDS_SQL,
     "int_tokens": INT_TOKENS_SQL,
-    "int_fan_out": INT_FAN_OUT_SQL,
-    "int_last_batch_table": INT_LAST_BATCH_TABLE_SQL,
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rill.functions.text import NON_WORD, SPACE, decode_utf8, encode_value
+from rill.functions.text import NON_WORD, SPACE, decode_utf8
 from rill.operators import lateness
 from rill.operators.aggregates import count_by, top_k
 from rill.operators.records import sql_over
@@ -15,9 +15,9 @@ from rill.operators.tokens import space_tokens as _space_tokens
 from rill.operators.tokens import tokenize
 from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
-from rill.sources.lines import read_recorded_lines, stamp_arrival
+from rill.sources.lines import read_delivered_lines, read_recorded_lines, stamp_arrival
 from rill.streaming.runner import run_available
-from rill.streaming.sinks import BATCH_SHIFT, publish_table, write_topic_log
+from rill.streaming.sinks import BATCH_SHIFT, publish_table, topic_log_writer, topic_message
 
 LINES = "word_lines"
 
@@ -103,33 +103,19 @@ def word_count_update(spark: SparkSession, root: str) -> DataFrame:
     return running_totals(_lines(spark, root), SPACE)
 
 
-def batch_ids(lines: DataFrame, period: str = "1 hour") -> DataFrame:
-    """``batch_start, batch_id``: arrival periods that hold lines, numbered from 0.
+def publish_delivered_counts(spark: SparkSession, folder: str, work: str,
+                             state_partitions: int | None = None) -> DataFrame:
+    """Publish each changed total of the words in the line files of ``folder`` as
+    an unkeyed ``word,count`` message; one micro-batch per file.
 
-    One row per period with data, so the numbering window sorts a tiny table.
+    Call it again after more files arrive: running totals are in the
+    checkpoint.  Returns what a reader of the topic gets, ``batch_id, value``:
+    each distinct message with the micro-batch that wrote it.
     """
-    periods = lateness.with_batch(lines, "arrival_ts", period).select(lateness.BATCH).distinct()
-    return periods.select(lateness.BATCH,
-                          (F.row_number().over(Window.orderBy(lateness.BATCH)) - 1)
-                          .cast("bigint").alias("batch_id"))
-
-
-def word_count_messages(lines: DataFrame, sep: str = NON_WORD) -> DataFrame:
-    """``batch_id, value``: the ``word,count`` messages an update-mode count publishes."""
-    totals = running_totals(lines, sep)
-    return (totals.join(batch_ids(lines), lateness.BATCH)
-                  .select("batch_id", encode_value("word", "count").alias("value")))
-
-
-def word_count_to_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the non-word-split update-mode count as unkeyed ``word,count``
-    messages and return what a reader of the topic gets: each distinct
-    message with the micro-batch that wrote it."""
-    work = scratch_dir(spark, "word_count_topic")
-    messages = word_count_messages(_lines(spark, root))
-    unkeyed = messages.select(F.lit(None).cast("binary").alias("key"),
-                              F.col("value").cast("binary").alias("value"), "batch_id")
-    write_topic_log(unkeyed, f"{work}/topic", "word-counts", "batch_id")
+    counts = word_count(read_delivered_lines(spark, folder), NON_WORD)
+    run_available(topic_message(counts, ["word", "count"]), mode="update",
+                  foreach_batch=topic_log_writer(f"{work}/topic", "word-counts"),
+                  checkpoint=f"{work}/checkpoint", state_partitions=state_partitions)
     log = spark.read.parquet(f"{work}/topic")
     return log.select(F.shiftright("offset", BATCH_SHIFT).alias("batch_id"),
                       decode_utf8("value").alias("value")).distinct()

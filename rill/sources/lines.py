@@ -29,6 +29,13 @@ def read_lines(spark: SparkSession, path: str, arrival_time: bool = False,
     return df
 
 
+def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the Parquet line files in ``folder``, in order of their
+    modification times; each file is one micro-batch."""
+    schema = spark.read.parquet(folder).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
 def read_recorded_lines(spark: SparkSession, root: str, name: str,
                         stream: bool = False) -> DataFrame:
     """A recorded line table ``(line_id, value, arrival_ts)``."""

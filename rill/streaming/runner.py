@@ -21,7 +21,8 @@ def start(df: DataFrame, *, fmt: str | None = None, path: str | None = None,
           trigger: dict | None = None, query_name: str | None = None,
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
           foreach=None, options: dict[str, str] | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None,
+          late_at_once: bool = False) -> StreamingQuery:
     """Start ``df`` on a sink.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword dict, for example
@@ -32,17 +33,29 @@ def start(df: DataFrame, *, fmt: str | None = None, path: str | None = None,
     state store partitions, of a new stateful query.  It is recorded in the
     checkpoint at the first start and kept on every restart; the session's
     own setting is restored once the query has started.
+
+    A batch normally drops rows as late by the watermark of the batch before
+    the last.  With ``late_at_once`` the watermark that the last batch left
+    holds already, so results do not depend on how soon batches follow each
+    other; such a query can have one stateful operator only.
     """
+    settings = {}
     if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if late_at_once:
+        settings["spark.sql.streaming.statefulOperator.allowMultiple"] = "false"
+    if settings:
         conf = df.sparkSession.conf
-        previous = conf.get("spark.sql.shuffle.partitions")
-        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        previous = {key: conf.get(key) for key in settings}
+        for key, value in settings.items():
+            conf.set(key, value)
         try:
             return start(df, fmt=fmt, path=path, checkpoint=checkpoint, mode=mode,
                          trigger=trigger, query_name=query_name, foreach_batch=foreach_batch,
                          foreach=foreach, options=options)
         finally:
-            conf.set("spark.sql.shuffle.partitions", previous)
+            for key, value in previous.items():
+                conf.set(key, value)
     writer = df.writeStream.outputMode(mode)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)

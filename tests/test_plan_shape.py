@@ -10,7 +10,7 @@ from rill.plans import event_time, ids, integers, people, people_files, topics,
 JOBS = [word_counts.word_count_complete, word_counts.word_count_update, word_counts.nonword_tokens,
         word_counts.arrival_window_count, event_time.window_count_append, event_time.late_line_audit,
         ids.dedup_ids, people.interval_join_left, people.enrich_left, topics.topic_range_word_count,
-        topics.topic_event_window_count, integers.int_fan_out, people_files.json_sql_filter]
+        topics.topic_event_window_count, integers.int_tokens, people_files.json_sql_filter]
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas")
 
