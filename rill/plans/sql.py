@@ -43,6 +43,8 @@ FROM (SELECT line_id, {_f(_NONWORD_LIST, 'value')} AS t FROM word_lines
       WHERE {_f(_NONWORD_KEEP, 'value')})
 """
 
+REVERSED_WORDS_SQL = f"SELECT token AS word, reverse(token) AS reversed FROM ({NONWORD_TOKENS_SQL})"
+
 LINE_ECHO_SQL = "SELECT line_id, value FROM word_lines"
 
 ARRIVAL_STAMPED_LINES_SQL = f"SELECT line_id, value, {_f(_UTC, 'arrival_ts')} AS timestamp FROM word_lines"
@@ -256,6 +258,7 @@ FROM ({NONWORD_WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 2
 
 # Every job with a restatement, by job name.
 BY_JOB = {
+    "reversed_words_to_files": REVERSED_WORDS_SQL,
     "word_count_complete": SPACE_WORD_COUNT_SQL,
     "word_count_sql": SPACE_WORD_COUNT_SQL,
     "untyped_word_count": SPACE_WORD_COUNT_SQL,

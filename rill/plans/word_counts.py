@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rill.functions.text import NON_WORD, SPACE, decode_utf8
+from rill.functions.text import NON_WORD, SPACE, decode_utf8, reverse_token
 from rill.operators import lateness
 from rill.operators.aggregates import count_by, top_k
 from rill.operators.records import sql_over
@@ -17,7 +17,7 @@ from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
 from rill.sources.lines import read_delivered_lines, read_recorded_lines, stamp_arrival
 from rill.streaming.runner import run_available
-from rill.streaming.sinks import BATCH_SHIFT, publish_table, topic_log_writer, topic_message
+from rill.streaming.sinks import BATCH_SHIFT, publish_table, topic_log_writer, topic_message, write_files
 
 LINES = "word_lines"
 
@@ -103,6 +103,14 @@ def word_count_update(spark: SparkSession, root: str) -> DataFrame:
     return running_totals(_lines(spark, root), SPACE)
 
 
+def reversed_words_to_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write each word with its reversed form to JSON files and read them back."""
+    work = scratch_dir(spark, "reversed_words")
+    words = tokenize(_lines(spark, root, stream=True), "value", NON_WORD).select("word", reverse_token("word").alias("reversed"))
+    write_files(words, f"{work}/out", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return spark.read.schema("word string, reversed string").json(f"{work}/out")
+
+
 def publish_delivered_counts(spark: SparkSession, folder: str, work: str,
                              state_partitions: int | None = None) -> DataFrame:
     """Publish each changed total of the words in the line files of ``folder`` as
