@@ -205,21 +205,21 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | Non
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other labels and null ids are ignored.
     ``learn`` is a condition on ``doc_id`` that labelled rows must meet to be learnt from.
-    All labelled rows that meet it feed the word models, but for a quarter by hash, of which
-    at most ``CALIBRATION_ROWS`` fit the logistic curve.  One row comes back per input row,
-    repeated ids included.  Null, empty and wordless texts get the score of a text without
+    All labelled rows that meet it feed the word models, but for those that fit the logistic
+    curve: a quarter by hash, or about ``CALIBRATION_ROWS`` if that is less.  One row comes back
+    per input row, repeated ids included.  Null, empty and wordless texts get the score of a text without
     evidence.  Without labels of both classes every score is the share of toxic labels, or
     0.  Other columns of either table are ignored.
     """
     texts = documents.select("doc_id", utf8("text").alias("text"))
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.where(learn) if learn is not None else known
-    held = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("calibration")), F.lit(4)) == 0
+    one_in = max(4, -(-known.count() // CALIBRATION_ROWS))
+    held = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("calibration")), F.lit(one_in)) == 0
     counted = (texts if learn is None else texts.where(learn)).where(~held).join(known.where(~held), "doc_id")
     model = word_model(counted)
 
-    sample = known.where(held).orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
-    measured = with_features(texts.join(F.broadcast(sample), "doc_id"), "toxic", model).toArrow()
+    measured = with_features(texts.join(F.broadcast(known.where(held)), "doc_id"), "toxic", model).toArrow()
     y = np.asarray(measured["toxic"], dtype=float)
     if 0 < y.sum() < len(y):
         weights = fit_logistic(np.column_stack([np.asarray(measured[c]) for c in ("best", "top", "mean")]), y)

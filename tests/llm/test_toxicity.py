@@ -31,3 +31,12 @@ def test_scores_do_not_depend_on_what_tasks_hold(spark, data_dir, monkeypatch):
     for held in (0, 300):
         monkeypatch.setattr(toxicity, "HELD_EXPRESSIONS", held)
         assert dict(toxicity.score_documents(spark, root).select("doc_id", "score").collect()) == pytest.approx(expected, abs=1e-5)
+
+
+def test_labels_not_needed_for_calibration_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 100)
+    hashes = spark.range(2000).selectExpr("pmod(xxhash64(id, 'calibration'), 4) = 0 AS quarter").collect()
+    # The toxic word "vexil" (made up) is only in one quarter of the labelled texts.
+    labelled = [(PLAIN + (" vexil" if r.quarter else " grimble") * (i % 4 == 0), int(i % 4 == 0)) for i, r in enumerate(hashes)]
+    found, plain = scores_of(spark, ["a vexil", "a bridge"], labelled)
+    assert found > 0.7 > plain
