@@ -40,7 +40,7 @@ def anonymous(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their places in training sequences."""
+    """The documents' pieces with their token ids and places in training sequences."""
     return pack_table(docs)
 
 

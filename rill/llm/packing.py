@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rill.llm.ranks import buckets_for, hash_bucket, with_rank
+from rill.session import scratch_dir
 
 SEQUENCE_LENGTH = 2048
 END_OF_TEXT = 0
@@ -189,11 +190,19 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
 
 def pack_table(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Cut and pack documents; pieces come with a checksum of their ids instead of the ids."""
+    """Cut and pack documents: the columns of ``token_pieces``, ``sequence_id`` and ``offset``.
+
+    The pieces are written once.  Only their lengths and keys are ranked and placed; the ids
+    join their places by the row's number, as documents may repeat or lack an id.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(token_pieces(documents, tokenizer).drop("ids").checkpoint())
+    spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "pieces")
+    token_pieces(documents, tokenizer).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    places = pack(pieces.select("_row", "doc_id", "piece", "length")).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens."""
-    return pack_table(spark.read.parquet(f"{root}/documents.parquet"))
+    """Pack all documents into sequences of 2048 tokens; a checksum stands for each piece's ids."""
+    return pack_table(spark.read.parquet(f"{root}/documents.parquet")).drop("ids")

@@ -1,9 +1,12 @@
 """Every operator keeps its rows on nulls, empty and very long texts, repeats and empty tables."""
 
 import os
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES
 from rill.llm.decontaminate import benchmark_matches, without_benchmark
@@ -55,6 +58,19 @@ def test_packing_covers_every_token(odd_documents):
     assert pack_table(odd_documents.limit(0), tokenizer).count() == 0
 
 
+def test_packed_pieces_hold_the_texts(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up for the test: a long text, and different texts with the same or no id.
+    texts = [(1, "one river " * 3000), (2, "calm harbour"), (2, "wide valley"), (None, "old bridge"), (None, "old market")]
+    placed = pack_table(spark.createDataFrame(texts, "doc_id long, text string"), tokenizer).collect()
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in placed)
+    assert len({(r.sequence_id, r.offset) for r in placed}) == len(placed)
+    long = b"".join(r.ids for r in sorted(placed, key=lambda r: r.piece) if r.doc_id == 1)
+    decode = Tokenizer.from_file(tokenizer).decode
+    found = [decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for ids in [long, *(r.ids for r in placed if r.doc_id != 1)]]
+    assert sorted(found) == sorted(text for _, text in texts)
+
+
 def test_stages_pass_documents_on(spark, odd_documents, labels, items, work_dir):
     for name, table in (("labels", labels), ("benchmark", items)):
         table.write.parquet(f"{work_dir}/{name}.parquet")
