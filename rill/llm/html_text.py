@@ -40,21 +40,32 @@ HINTS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadc
          "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
          "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "signup", "social",
          "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Elements and words of boilerplate that has articles of its own, such as comments and teasers.
+WITH_ARTICLES = {"nav", "footer", "aside", "menu", "dialog", "comment", "comments", "disqus", "related"}
+# Says what a layout has or lacks, as in "with-sidebar", not what the element is.
+_LAYOUT = re.compile(r"(?<![a-z])(?:with|without|has|no)[-_]\S*")
 
 
-def _is_boilerplate(name: str, attributes: str, inside: int) -> bool:
+def _boilerplate_words(name: str, attributes: str, inside: int) -> set[str]:
+    """What marks an element as boilerplate: its name or words of its class, id and role."""
     if name in BOILERPLATE:
-        return not (inside and name == "header")  # an article's own header is its heading
-    if name in ARTICLE or name in ("html", "body") or not attributes:
-        return False
-    values = " ".join("".join(v) for v in _HINTS.findall(attributes)).lower()
-    return not HINTS.isdisjoint(re.split(r"[^a-z]+", values))
+        words = {name}
+    elif name in ARTICLE or name in ("html", "body") or not attributes:
+        return set()
+    else:
+        values = " ".join("".join(v) for v in _HINTS.findall(attributes)).lower()
+        words = HINTS.intersection(re.split(r"[^a-z]+", _LAYOUT.sub(" ", values)))
+    return words - {"header"} if inside else words  # an article's own header is its heading
 
 
-def page_lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The page's blocks in order: text, whether it is boilerplate, whether it is in an article."""
+def page_lines(page: str, unwrap: bool = False) -> list[tuple[str, bool, bool]]:
+    """The page's blocks in order: text, whether it is boilerplate, whether it is in an article.
+
+    What encloses a main element is not boilerplate.  With ``unwrap`` neither is what encloses
+    an article, unless it is of a kind that has articles of its own.
+    """
     lines, parts = [], []
-    open_tags: list[tuple[str, bool]] = []  # with whether boilerplate begins there
+    open_tags: list[tuple[str, bool, bool]] = []  # with whether boilerplate begins there, and has articles
     depth: Counter[str] = Counter()
     hidden = inside = at = 0
 
@@ -82,11 +93,15 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
         if name in VOID:
             continue
         if not closing:
-            boilerplate = _is_boilerplate(name, attributes, inside)
+            words = _boilerplate_words(name, attributes, inside)
+            boilerplate = bool(words)
+            if hidden and (name == "main" or unwrap and name == "article"):
+                open_tags = [(tag, hides and name == "article" and owns, owns) for tag, hides, owns in open_tags]
+                hidden = sum(hides for _, hides, _ in open_tags)
             if boilerplate and name in INLINE:
                 end_line()
             if boilerplate or name in ARTICLE or name not in INLINE and name not in ("p", "li", "html", "body"):
-                open_tags.append((name, boilerplate))
+                open_tags.append((name, boilerplate, not words.isdisjoint(WITH_ARTICLES)))
                 depth[name] += 1
                 hidden += boilerplate
                 inside += name in ARTICLE
@@ -94,7 +109,7 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
             end_line()
             tag = None
             while tag != name:
-                tag, boilerplate = open_tags.pop()
+                tag, boilerplate, _ = open_tags.pop()
                 depth[tag] -= 1
                 hidden -= boilerplate
                 inside -= tag in ARTICLE
@@ -107,6 +122,12 @@ def main_text(page: str) -> str:
     """The main text: blocks in page order, joined by one space."""
     lines = page_lines(page)
     marked = any(inside and not hidden for _, hidden, inside in lines)
+    if not marked and any(inside for _, _, inside in lines):
+        # Every article is in boilerplate: a wrapper of the whole page, if that holds most of the text.
+        unwrapped = page_lines(page, unwrap=True)
+        article = sum(len(text) for text, hidden, inside in unwrapped if inside and not hidden)
+        if article > sum(len(text) for text, hidden, _ in lines if not hidden):
+            lines, marked = unwrapped, True
     lengths = np.array([0 if hidden or marked and not inside else len(text) for text, hidden, inside in lines], np.int64)
     if not lengths.any():
         return ""

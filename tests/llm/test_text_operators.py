@@ -123,3 +123,12 @@ def test_main_text_is_the_article():
 def test_main_text_without_an_article_follows_density():
     body = "<p>" + "Long sentences make the body. " * 5 + "</p>"
     assert main_text(f"<p>Log in</p><hr><p>Help</p><p>FAQ</p><p>Top</p>{body * 2}<p>End.</p>").startswith("FAQ Top Long")
+
+
+def test_layout_names_do_not_hide_the_article():
+    article = "<article><div class='entry-header'><h1>Head</h1></div><p>Body</article>"
+    for name in ("layout with-sidebar", "no-sidebar", "page has-header", "sidebar layout"):
+        assert main_text(f"<div class='{name}'>{article}</div><p>End") == "Head Body"
+    assert main_text("<form class=menu><main><p>Body</main></form>") == "Body"
+    assert main_text(f"{article}<div id=comments><article>Nice!</article></div>") == "Head Body"
+    assert main_text("<p>Body</p><div id=comments><article>A longer comment</article></div>") == "Body"
