@@ -2,9 +2,9 @@
 
 Markup is stripped into lines, one per block of the page (paragraph, heading, list item, cell).
 Lines of known boilerplate (menus, headers, footers, side columns, notices, adverts, forms,
-comments) count as empty, and so does everything outside the article where the page marks one.
-The lengths of the lines are summed over a sliding window; the text surges where a window's sum
-rises above a threshold and dives where it falls to nothing.  What stands between is kept.
+comments) are taken out.  Where the page marks an article, all that is left of it is the text.
+Elsewhere the lengths of the lines are summed over a sliding window: the text begins where a
+window's sum surges above a threshold, or at a heading shortly before, and lasts to the end.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ _HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 UNREAD = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "select", "button"}
 ARTICLE = {"article", "main"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -58,8 +59,8 @@ def _boilerplate_words(name: str, attributes: str, inside: int) -> set[str]:
     return words - {"header"} if inside else words  # an article's own header is its heading
 
 
-def page_lines(page: str, unwrap: bool = False) -> list[tuple[str, bool, bool]]:
-    """The page's blocks in order: text, whether it is boilerplate, whether it is in an article.
+def page_lines(page: str, unwrap: bool = False) -> list[tuple[str, bool, bool, bool]]:
+    """The page's blocks in order: text, whether it is boilerplate, in an article, a heading.
 
     What encloses a main element is not boilerplate.  With ``unwrap`` neither is what encloses
     an article, unless it is of a kind that has articles of its own.
@@ -74,7 +75,7 @@ def page_lines(page: str, unwrap: bool = False) -> list[tuple[str, bool, bool]]:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                lines.append((text, hidden > 0, inside > 0))
+                lines.append((text, hidden > 0, inside > 0, any(depth[h] for h in HEADINGS)))
 
     while match := _MARKUP.search(page, at):
         parts.append(page[at : match.start()])
@@ -121,24 +122,19 @@ def page_lines(page: str, unwrap: bool = False) -> list[tuple[str, bool, bool]]:
 def main_text(page: str) -> str:
     """The main text: blocks in page order, joined by one space."""
     lines = page_lines(page)
-    marked = any(inside and not hidden for _, hidden, inside in lines)
-    if not marked and any(inside for _, _, inside in lines):
+    visible = [line for line in lines if not line[1]]
+    article = [text for text, _, inside, _ in visible if inside]
+    if not article and any(inside for _, _, inside, _ in lines):
         # Every article is in boilerplate: a wrapper of the whole page, if that holds most of the text.
-        unwrapped = page_lines(page, unwrap=True)
-        article = sum(len(text) for text, hidden, inside in unwrapped if inside and not hidden)
-        if article > sum(len(text) for text, hidden, _ in lines if not hidden):
-            lines, marked = unwrapped, True
-    lengths = np.array([0 if hidden or marked and not inside else len(text) for text, hidden, inside in lines], np.int64)
-    if not lengths.any():
-        return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those after it
-    threshold = 1 if marked else min(SURGE, int(sums.max()))
-    kept, within = [], False
-    for (text, _, _), length, ahead in zip(lines, lengths, sums, strict=True):
-        within = ahead >= threshold or within and ahead > 0
-        if within and length:
-            kept.append(text)
-    return " ".join(kept)
+        unwrapped = [text for text, hidden, inside, _ in page_lines(page, unwrap=True) if inside and not hidden]
+        if sum(map(len, unwrapped)) > sum(len(line[0]) for line in visible):
+            article = unwrapped
+    if article or not visible:
+        return " ".join(article)
+    sums = np.convolve([len(line[0]) for line in visible], np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those after it
+    surge = int(np.argmax(sums >= min(SURGE, sums.max())))
+    begin = next((i for i in range(max(surge - WINDOW, 0), surge) if visible[i][3]), surge)
+    return " ".join(line[0] for line in visible[begin:])
 
 
 @F.arrow_udf(T.StringType())

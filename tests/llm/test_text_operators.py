@@ -132,3 +132,10 @@ def test_layout_names_do_not_hide_the_article():
     assert main_text("<form class=menu><main><p>Body</main></form>") == "Body"
     assert main_text(f"{article}<div id=comments><article>Nice!</article></div>") == "Head Body"
     assert main_text("<p>Body</p><div id=comments><article>A longer comment</article></div>") == "Body"
+
+
+def test_short_blocks_beside_boilerplate_are_kept():
+    body, menu = "<p>" + "Long sentences make the body. " * 5 + "</p>", "<ul class=share><li>A<li>B<li>C<li>D</ul>"
+    text = main_text(f"<h1>Title</h1>{menu}{body}{menu}<p>The end.</p>")
+    assert text.startswith("Title Long") and text.endswith("body. The end.")
+    assert main_text(f"<p>Help</p><h1>Title</h1><p>By A</p><p>Monday</p>{body}").startswith("Title By A Monday Long")
