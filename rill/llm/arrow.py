@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,17 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]]
                 )
 
     return df.mapInArrow(run, schema)
+
+
+def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, list]]:
+    """Slices (from, to, values) of about ``size`` bytes of a column; a longer text is a slice of its own.
+
+    Only one slice at a time is held as Python objects.
+    """
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64) + 1)
+    a = 0
+    while a < len(texts):
+        done = int(ends[a - 1]) if a else 0
+        b = max(a + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield a, b, texts.slice(a, b - a).to_pylist()
+        a = b
