@@ -63,7 +63,8 @@ def pattern_spans(text: str) -> list[Span]:
         last_at, at = at, text.find("@", at + 1)
     if _TELLING.search(text):
         for match in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+            if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                 spans.append((match.start(), 1, match.end()))
         for match in _CARD.finditer(text):
             digits = _digits(match[0])

@@ -139,3 +139,11 @@ def test_short_blocks_beside_boilerplate_are_kept():
     text = main_text(f"<h1>Title</h1>{menu}{body}{menu}<p>The end.</p>")
     assert text.startswith("Title Long") and text.endswith("body. The end.")
     assert main_text(f"<p>Help</p><h1>Title</h1><p>By A</p><p>Monday</p>{body}").startswith("Title By A Monday Long")
+
+
+def test_very_long_numbers():
+    # Made up for the test: parts of more digits than Python converts at once.
+    zeros = "0" * 5000
+    assert pattern_spans(f"{zeros}1.2.3.4") == [(0, 1, 5007)]
+    assert pattern_spans(f"{zeros}.{zeros}.0.0") == [(0, 1, 10_005)]
+    assert pattern_spans(f"{zeros}256.2.3.4") == pattern_spans("9" * 5000 + ".2.3.4") == []
