@@ -216,7 +216,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | Non
     known = known.where(learn) if learn is not None else known
     one_in = max(4, -(-known.count() // CALIBRATION_ROWS))
     held = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("calibration")), F.lit(one_in)) == 0
-    counted = (texts if learn is None else texts.where(learn)).where(~held).join(known.where(~held), "doc_id")
+    # Labels grow with the documents, so they are joined by a shuffle at every size.
+    counted = (texts if learn is None else texts.where(learn)).where(~held).join(known.where(~held).hint("shuffle_hash"), "doc_id")
     model = word_model(counted)
 
     measured = with_features(texts.join(F.broadcast(known.where(held)), "doc_id"), "toxic", model).toArrow()
