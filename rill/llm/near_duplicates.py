@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rill.llm.arrow import utf8
+from rill.llm.arrow import text_blocks, utf8
 from rill.llm.components import components
 from rill.llm.words import SPACED, blocks, mix, shingles, split_words
 
@@ -77,19 +77,16 @@ def parity_bitmap(members: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        ids, row = batch["doc_id"], 0
-        for a, b in blocks(texts):
-            sets = list(shingle_sets(texts[a:b]))
+        for a, b, texts in text_blocks(batch["text"], 1 << 18):
+            sets = list(shingle_sets(texts))
             full = [s for s in sets if len(s)]
             keys = iter(set_keys(full) if full else [])
             columns = [np.array([len(s) for s in sets]), *np.array([_fingerprint(s) for s in sets]).T]
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(row, b - a), *(pa.array(c, pa.int64()) for c in columns),
+                [batch["doc_id"].slice(a, b - a), *(pa.array(c, pa.int64()) for c in columns),
                  pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
                  pa.array([parity_bitmap(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "size", "sum", "mixed_sum", "keys", "bitmap"])
-            row += b - a
 
 
 def _fingerprint(members: np.ndarray) -> tuple[int, int]:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rill.llm.arrow import utf8
+from rill.llm.arrow import text_blocks, utf8
 from rill.llm.words import SPACED_CASED, blocks, shingles, split_words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -74,7 +74,8 @@ def measure_texts(texts: list[bytes]) -> np.ndarray:
 
 @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in MEASURES]))
 def measures(text: pa.Array) -> pa.Array:
-    return pa.StructArray.from_arrays([pa.array(c) for c in measure_texts(text.to_pylist()).T], MEASURES)
+    measured = [measure_texts(texts) for _, _, texts in text_blocks(text)]
+    return pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(measured).T], MEASURES)
 
 
 def binomial_below(k: int, n: int, p: float) -> float:

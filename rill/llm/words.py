@@ -39,7 +39,7 @@ def _power(base: int, n: int) -> np.ndarray:
     """The first n powers of an odd base modulo 2**64, kept for later calls."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, 1 << 20), base, _U64)
+        steps = np.full(max(n, 1 << 18), base, _U64)
         steps[0] = 1
         known = _powers[base] = np.cumprod(steps, dtype=_U64)
     return known[:n]
@@ -78,7 +78,7 @@ class WordBlock:
         return mix((total[ends] - total[self.starts]) * inverse[self.starts])
 
 
-def blocks(texts: list[bytes | None], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def blocks(texts: list[bytes | None], size: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``size`` bytes together; a longer text is a block of its own."""
     start = held = 0
     for i, text in enumerate(texts):
