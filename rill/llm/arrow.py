@@ -34,12 +34,15 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]]
 
 def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, list]]:
     """Slices (from, to, values) of about ``size`` bytes of a column; a longer text is a slice of its own.
+    An empty column gives one empty slice.
 
     Only one slice at a time is held as Python objects, and memory that Arrow kept of earlier
     batches goes back to the machine, which all workers share.
     """
     pa.default_memory_pool().release_unused()
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64) + 1)
+    if not len(texts):
+        yield 0, 0, []
     a = 0
     while a < len(texts):
         done = int(ends[a - 1]) if a else 0

@@ -76,7 +76,7 @@ def parity_bitmap(members: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in filter(len, batches):
         for a, b, texts in text_blocks(batch["text"], 1 << 18):
             sets = list(shingle_sets(texts))
             full = [s for s in sets if len(s)]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rill.llm.arrow import text_blocks
 from rill.llm.ranks import buckets_for, hash_bucket, with_rank
 from rill.session import scratch_dir
 
@@ -104,8 +105,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_LE
         for batch in batches:
             rows, columns = [], ([], [], [], [], [])
             held = 0
-            for row, text in enumerate(batch["text"]):
-                ids = encode.of(text.as_py()) + end
+            for row, text in ((a + i, text) for a, _, texts in text_blocks(batch["text"]) for i, text in enumerate(texts)):
+                ids = encode.of(text) + end
                 size = len(ids) // 4
                 cuts = [0, *range(size % length or length, size + 1, length)] if size > length else [0, size]
                 for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):

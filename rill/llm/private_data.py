@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rill.llm.arrow import text_blocks
 from rill.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -237,8 +238,8 @@ def mask(text: str, spans: list[Span]) -> str:
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def _window_texts(text: pa.Array) -> pa.Array:
-    texts = (t.as_py() or "" for t in text)
-    return pa.array([[t[a:b] for a, b in telling_windows(t)] for t in texts], pa.list_(pa.string()))
+    return pa.concat_arrays([pa.array([[t[a:b] for a, b in telling_windows(t or "")] for t in texts], pa.list_(pa.string()))
+                             for _, _, texts in text_blocks(text)])
 
 
 def learn_tagger(documents: DataFrame) -> Tagger | None:
@@ -263,8 +264,8 @@ def span_finder(tagger: Tagger | None) -> Callable[[Column], Column]:
 
     @F.arrow_udf(T.StructType([T.StructField("base", _SPANS), T.StructField("spans", _SPANS)]))
     def find(text: pa.Array) -> pa.Array:
-        base, every = find_spans([t.as_py() or "" for t in text], tagger)
-        return pa.StructArray.from_arrays([_rows(base), _rows(every)], ["base", "spans"])
+        found = [map(_rows, find_spans([t or "" for t in texts], tagger)) for _, _, texts in text_blocks(text)]
+        return pa.StructArray.from_arrays([pa.concat_arrays(part) for part in zip(*found, strict=True)], ["base", "spans"])
 
     return find
 
@@ -289,9 +290,11 @@ def without_private_data(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf(T.StringType())
     def masked(text: pa.Array) -> pa.Array:
-        texts = text.to_pylist()
-        _, spans = find_spans([t or "" for t in texts], tagger)
-        return pa.array([t and mask(t, s) for t, s in zip(texts, spans, strict=True)], pa.string())
+        done = []
+        for _, _, texts in text_blocks(text):
+            _, spans = find_spans([t or "" for t in texts], tagger)
+            done.append(pa.array([t and mask(t, s) for t, s in zip(texts, spans, strict=True)], pa.string()))
+        return pa.concat_arrays(done)
 
     return documents.withColumn("text", masked("text"))
 
