@@ -2,12 +2,14 @@
 
 Windows are half-open ``[start, end)`` and aligned to the epoch.  A sliding
 window of ``size`` every ``slide`` puts each row in ``ceil(size / slide)``
-windows; project to the needed columns before windowing so the expanded
-rows stay narrow.
+windows.  Tables are therefore counted per pane first, the longest slot that
+never lies across a window's edge, and only these counts are put in windows.
 """
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def floor_time(time_col: str, step: str):
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(time_col)) / step_us) * step_us)
 
 
+def pane_counts(df: DataFrame, time_col: str, keys: list[str] | tuple[str, ...], size: str,
+                slide: str | None = None) -> DataFrame:
+    """Count rows per (pane of ``time_col``, keys): ``time_col`` (the pane's start), keys, ``count``.
+
+    Every window of ``size`` every ``slide`` holds a pane either whole or not
+    at all, so windows can be summed up from panes.
+    """
+    pane = gcd(duration_seconds(size), duration_seconds(slide or size))
+    return df.groupBy(floor_time(time_col, f"{pane} seconds").alias(time_col), *keys).count()
+
+
 def with_lateness(df: DataFrame, time_col: str, delay: str = "2 minutes") -> DataFrame:
     """Watermark ``time_col``: the latest event time seen minus ``delay``."""
     return df.withWatermark(time_col, delay)
@@ -52,10 +65,17 @@ def windowed_count(df: DataFrame, time_col: str, keys: list[str] | tuple[str, ..
     With ``delay`` the input is watermarked first: in append mode a window is
     emitted once its end passes the watermark, in update mode late rows still
     update windows that are open.  Without ``delay`` state is never evicted.
+    A table is counted per pane before its rows are copied into windows; a
+    stream keeps one state per window.
     """
     if delay:
         df = with_lateness(df, time_col, delay)
-    counts = df.groupBy(window_column(time_col, size, slide), *keys).count()
+    window = window_column(time_col, size, slide)
+    if df.isStreaming:
+        counts = df.groupBy(window, *keys).count()
+    else:
+        panes = pane_counts(df, time_col, keys, size, slide)
+        counts = panes.groupBy(window, *keys).agg(F.sum("count").alias("count"))
     if name != "count":
         counts = counts.withColumnRenamed("count", name)
     return flatten_window(counts)

@@ -10,7 +10,7 @@ from rill.operators import lateness
 from rill.operators.aggregates import sorted_result
 from rill.operators.quarantine import bad_timed_lines
 from rill.operators.tokens import parse_timed_lines, timed_tokens as _timed_tokens, tokenize
-from rill.operators.windows import flatten_window, floor_time, window_column, windowed_count
+from rill.operators.windows import flatten_window, floor_time, pane_counts, window_column, windowed_count
 from rill.sources.lines import read_delivered_lines, read_recorded_lines
 from rill.streaming.runner import run_available
 
@@ -52,10 +52,11 @@ def admitted_window_words(lines: DataFrame, size: str = SIZE, slide: str = SLIDE
     marks = lateness.batch_watermarks(valid, "ts", delay)
     words = tokenize(lateness.attach_watermark(valid, marks), "words", SPACE,
                      keep=["ts", lateness.WATERMARK])
-    windows = words.select(window_column("ts", size, slide).alias("window"), "word",
-                           lateness.WATERMARK)
+    panes = pane_counts(words, "ts", ["word", lateness.WATERMARK], size, slide)
+    windows = panes.select(window_column("ts", size, slide).alias("window"), "word",
+                           lateness.WATERMARK, "count")
     open_ = F.col(lateness.WATERMARK).isNull() | (F.col("window.end") > F.col(lateness.WATERMARK))
-    counts = windows.where(open_).groupBy("window", "word").count()
+    counts = windows.where(open_).groupBy("window", "word").agg(F.sum("count").alias("count"))
     return flatten_window(counts), marks
 
 

@@ -9,6 +9,7 @@ from rill.operators.tokens import int_tokens as _int_tokens
 from rill.sources.lines import read_delivered_lines, read_recorded_lines
 from rill.streaming.runner import start
 from rill.streaming.sinks import batch_files, fan_out, table_overwrite
+from rill.streaming.versions import read_versioned
 
 LINES = "int_lines"
 
@@ -69,4 +70,4 @@ def fan_out_batches(spark: SparkSession, work: str) -> DataFrame:
 
 def fan_out_table(spark: SparkSession, work: str) -> DataFrame:
     """``value``: the table a fan-out job keeps, which holds its latest non-empty batch."""
-    return spark.read.parquet(f"{work}/table")
+    return read_versioned(spark, f"{work}/table")

@@ -13,6 +13,7 @@ from rill.operators.windows import windowed_count
 from rill.session import scratch_dir
 from rill.streaming.runner import run_available
 from rill.streaming.sinks import table_overwrite, topic_log_writer, topic_message
+from rill.streaming.versions import read_versioned
 from rill.sources.topic import (
     RECORD_COLUMNS,
     decode_records,
@@ -164,4 +165,4 @@ def run_tail_word_count(spark: SparkSession, log_folder: str, work: str,
     run_available(counts, foreach_batch=table_overwrite(f"{work}/table"),
                   checkpoint=f"{work}/checkpoint", mode="complete",
                   state_partitions=state_partitions)
-    return spark.read.parquet(f"{work}/table")
+    return read_versioned(spark, f"{work}/table")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rill.functions.text import encode_value
 from rill.streaming.runner import start
+from rill.streaming.versions import VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -85,21 +86,21 @@ def write_topic_log(messages: DataFrame, path: str, topic: str, batch_col: str,
 
 
 def publish_table(name: str, root: str, spark=None) -> BatchWriter:
-    """Replace the table ``name`` with a full snapshot of every batch.
+    """Replace the table ``name`` with the full result of every batch.
 
-    Each snapshot is written as Parquet below ``root`` and the temporary
-    view ``name`` of ``spark`` (the session that reads the table) is pointed
-    at it, so SQL readers see a complete result that lives in storage, not
-    in driver memory.  Without ``spark`` the view is a global temporary
-    view, ``global_temp.<name>``.  Use with complete mode.
+    Each result is a new version of the table in folder ``root`` (see ``versions``), and the
+    temporary view ``name`` of ``spark`` (the session that reads the table) is pointed at it, so
+    SQL readers see a complete result that lives in storage, not in driver memory.  Without
+    ``spark`` the view is a global temporary view, ``global_temp.<name>``.  Use with complete mode.
     """
+    table = VersionedTable(root)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{root}/snapshot={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        table.replace(batch, batch_id)
         if spark is not None:
-            spark.read.parquet(path).createOrReplaceTempView(name)
+            table.read(spark).createOrReplaceTempView(name)
         else:
-            batch.sparkSession.read.parquet(path).createOrReplaceGlobalTempView(name)
+            table.read(batch.sparkSession).createOrReplaceGlobalTempView(name)
     return write
 
 
@@ -128,17 +129,12 @@ def batch_files(root: str, fmt: str = "json") -> BatchWriter:
     return write
 
 
-def table_overwrite(path: str, fmt: str = "parquet") -> BatchWriter:
-    """Replace the table at ``path`` with each batch.
+def table_overwrite(path: str) -> BatchWriter:
+    """Replace the table at ``path`` with each batch, in one step for its readers.
 
-    A replayed batch writes the same rows again.  The replacement is not
-    atomic for readers: one that reads while a batch is being written may
-    find the table empty; ``publish_table`` writes a new snapshot per batch
-    and switches readers to it instead.
+    Read it with ``versions.read_versioned``.  A replayed batch changes nothing.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(path)
-    return write
+    return VersionedTable(path).replace
 
 
 def jdbc_overwrite(url: str, table: str, properties: dict[str, str] | None = None) -> BatchWriter:

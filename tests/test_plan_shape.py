@@ -36,3 +36,11 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
 def test_interval_join_uses_time_buckets(spark, data_dir):
     text = plan(people.interval_join_left(spark, os.path.join(data_dir, "sf0.001")))
     assert "_bucket" in text
+
+
+@pytest.mark.parametrize("job", [event_time.window_count_append, event_time.event_window_count_sorted,
+                                 word_counts.arrival_window_count, topics.topic_event_window_count],
+                         ids=lambda j: j.__name__)
+def test_rows_are_counted_before_they_are_copied_into_windows(spark, data_dir, job):
+    _, below = plan(job(spark, os.path.join(data_dir, "sf0.001"))).split("Expand", 1)
+    assert "HashAggregate" in below

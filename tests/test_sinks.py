@@ -10,6 +10,7 @@ from rill.plans.integers import run_integer_fan_out
 from rill.sources.lines import read_lines
 from rill.streaming.runner import run_available, start
 from rill.streaming.sinks import preview, publish_table, sample_rows, topic_log_writer, topic_message
+from rill.streaming.versions import read_versioned
 from tests.streams import LineFeed
 
 
@@ -32,7 +33,7 @@ def test_integer_fan_out_per_batch(spark, work_dir):
     assert batches == ["0", "1"]
     assert values(spark, f"{out}/batches/0") == [1, 2]
     assert values(spark, f"{out}/batches/1") == [3]
-    assert sorted(r.value for r in spark.read.parquet(f"{out}/table").collect()) == [3]
+    assert sorted(r.value for r in read_versioned(spark, f"{out}/table").collect()) == [3]
     assert [r.token for r in spark.read.json(f"{out}/quarantine/2").collect()] == ["x"]
 
 
@@ -148,7 +149,7 @@ def test_replayed_batches_do_not_duplicate(spark, work_dir):
     upsert(batch, 0)
     upsert(spark.createDataFrame([(2,)], "value int"), 1)
     upsert(spark.createDataFrame([(2,)], "value int"), 1)
-    assert sorted(r.id for r in spark.read.parquet(f"{work_dir}/table/version=1").collect()) == [1, 200]
+    assert sorted(r.id for r in read_versioned(spark, f"{work_dir}/table").collect()) == [1, 200]
     log = topic_log_writer(f"{work_dir}/log", "t", partitions=2)
     messages = spark.createDataFrame([(None, b"x"), (b"k", b"y")], "key binary, value binary")
     log(messages, 3)
