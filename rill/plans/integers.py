@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rill.operators.tokens import int_tokens as _int_tokens
 from rill.sources.lines import read_delivered_lines, read_recorded_lines
 from rill.streaming.runner import start
-from rill.streaming.sinks import batch_files, fan_out, table_overwrite
+from rill.streaming.sinks import split_files, table_overwrite
 from rill.streaming.versions import read_versioned
 
 LINES = "int_lines"
@@ -24,25 +24,25 @@ def int_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def integer_fan_out(root: str):
-    """``foreachBatch`` writer for integer tokens (``token, value``).
+    """``foreachBatch`` writer for integer tokens (``token, value``), in two jobs per batch.
 
-    Invalid tokens go to ``<root>/quarantine/<batch_id>``; a batch with at
-    least one valid integer writes them to ``<root>/batches/<batch_id>`` as
-    JSON and replaces the table ``<root>/table``; a batch without one writes
-    nothing.  The batch is cached once for all writes and released after.
+    The first writes valid integers to ``<root>/batches/<batch_id>`` and invalid tokens to
+    ``<root>/quarantine/<batch_id>``, as JSON.  If there are valid ones, the second makes them the
+    table ``<root>/table``.  The batch is cached for both and released after.
     """
-    quarantine = batch_files(f"{root}/quarantine", "json")
-    folders, table = batch_files(f"{root}/batches", "json"), table_overwrite(f"{root}/table")
+    split = split_files({"valid": f"{root}/batches", "invalid": f"{root}/quarantine"}, "outcome")
+    table = table_overwrite(f"{root}/table")
 
     def deliver(tokens: DataFrame, batch_id: int) -> None:
-        invalid = tokens.where(F.col("value").isNull()).select("token")
-        if not invalid.isEmpty():
-            quarantine(invalid, batch_id)
-        valid = tokens.where(F.col("value").isNotNull()).select("value")
-        if not valid.isEmpty():
-            folders(valid, batch_id)
-            table(valid, batch_id)
-    return fan_out(deliver)
+        is_valid = F.col("value").isNotNull()
+        rows = tokens.select(F.when(~is_valid, F.col("token")).alias("token"), "value",
+                             F.when(is_valid, "valid").otherwise("invalid").alias("outcome")).persist()
+        try:
+            if "valid" in split(rows, batch_id):
+                table(rows.where(is_valid).select("value"), batch_id)
+        finally:
+            rows.unpersist()
+    return deliver
 
 
 def run_integer_fan_out(lines: DataFrame, root: str, trigger: dict | None = None):

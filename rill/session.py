@@ -67,6 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def storage(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` is on, and the path itself."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

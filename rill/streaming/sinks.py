@@ -7,12 +7,16 @@ attempt wrote, so a restart after a failure does not duplicate output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rill.functions.text import encode_value
+from rill.session import storage
 from rill.streaming.runner import start
 from rill.streaming.versions import VersionedTable
 
@@ -129,6 +133,34 @@ def batch_files(root: str, fmt: str = "json") -> BatchWriter:
     return write
 
 
+def split_files(roots: dict[str, str], outcome: str) -> Callable[[DataFrame, int], set[str]]:
+    """Write each batch's rows to one of several roots by the column ``outcome``, in one job.
+
+    ``roots`` maps outcomes to folders; the rows of an outcome appear in ``<root>/<batch_id>`` as
+    JSON, all at once and without the outcome and null columns.  An outcome without rows gets no
+    folder.  The writer returns the outcomes that have rows.  A replayed batch keeps the folders
+    that its first attempt finished.
+    """
+    def write(batch: DataFrame, batch_id: int) -> set[str]:
+        spark = batch.sparkSession
+        draft = f"{next(iter(roots.values()))}/_draft-{uuid.uuid4().hex}"
+        batch.write.partitionBy(outcome).json(draft)
+        found = set()
+        for name, root in roots.items():
+            files, rows = storage(spark, f"{draft}/{outcome}={name}")
+            if not files.exists(rows):
+                continue
+            found.add(name)
+            _, folder = storage(spark, f"{root}/{batch_id}")
+            files.mkdirs(folder.getParent())
+            if not files.exists(folder) and not files.rename(rows, folder):
+                raise RuntimeError(f"could not move the rows of batch {batch_id} to {root}")
+        files, left = storage(spark, draft)
+        files.delete(left, True)
+        return found
+    return write
+
+
 def table_overwrite(path: str) -> BatchWriter:
     """Replace the table at ``path`` with each batch, in one step for its readers.
 
@@ -160,6 +192,32 @@ def jdbc_upsert(url: str, table: str, staging: str, merge_sql: str,
     return write
 
 
+def rows_through(writer, path: str) -> BatchWriter:
+    """Hand every row to ``writer`` on the executors and store the text lines that it returns.
+
+    ``writer`` has ``open(partition_id, epoch_id)``, ``process(row)``, which returns a line or None,
+    and ``close(error)``: one session per partition and batch.  Spark writes the lines to
+    ``<path>/epoch=<batch_id>`` with its own commit protocol, on any storage that it reaches: lines of
+    a failed or repeated task never appear.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def session(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            error = None
+            writer.open(TaskContext.get().partitionId(), batch_id)
+            try:
+                for rows in batches:
+                    lines = [writer.process(Row(**row)) for row in rows.to_pylist()]
+                    yield pa.RecordBatch.from_arrays([pa.array([x for x in lines if x is not None], pa.string())], ["value"])
+            except Exception as e:
+                error = e
+                raise
+            finally:
+                writer.close(error)
+
+        batch.mapInArrow(session, "value string").write.mode("overwrite").text(f"{path}/epoch={batch_id}")
+    return write
+
+
 def write_rows(df: DataFrame, writer, checkpoint: str | None = None, mode: str = "append",
                trigger: dict | None = None):
     """Hand every row to ``writer`` on the executors.

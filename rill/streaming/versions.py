@@ -23,6 +23,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rill.session import storage
+
 WHOLE = "all"
 
 
@@ -51,8 +53,7 @@ class VersionedTable:
         self._folders: set[str] = set()
 
     def _path(self, spark: SparkSession, name: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+        return storage(spark, f"{self.root}/{name}")
 
     def current(self, spark: SparkSession) -> Version | None:
         """The newest version, or None before the first."""

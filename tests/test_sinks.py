@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rill.functions.text import SPACE
@@ -171,3 +172,52 @@ def test_write_topic_log_orders_offsets_by_batch(spark, work_dir):
     assert sum(per.values()) == 122 and {b for _, b in per} == {0, 1, 2}
     hot = sorted((bytes(r.value), r.offset) for r in log.where(F.col("key").isNotNull()).collect())
     assert hot[0][0] == b"h,1" and hot[0][1] < hot[1][1]
+
+
+class Upper:
+    """A row writer for the tests; it fails at the word "bad", which is made up."""
+
+    def open(self, partition_id, epoch_id):
+        self.place = f"{epoch_id}"
+
+    def process(self, row):
+        if row.value == "bad":
+            raise ValueError("bad row")
+        return f"{self.place} {row.value.upper()}" if row.value else None
+
+    def close(self, error):
+        self.place = None
+
+
+def test_row_writer_stores_its_lines_once(spark, work_dir):
+    from rill.streaming.sinks import rows_through
+    write = rows_through(Upper(), f"file:{work_dir}/rows")
+    batch = spark.createDataFrame([("a",), ("b",), ("",)], "value string").repartition(3)
+    write(batch, 4)
+    write(batch, 4)
+    with pytest.raises(Exception, match="bad row"):
+        write(spark.createDataFrame([(w,) for w in ("x", "y", "bad", "z")], "value string").repartition(4), 5)
+    assert sorted(r.value for r in spark.read.text(f"{work_dir}/rows").collect()) == ["4 A", "4 B"]
+
+
+def test_every_token_passes_the_row_writer(spark, data_dir):
+    from rill.plans.delivery import foreach_row_writer
+    from rill.plans.integers import int_tokens
+    root = f"{data_dir}/sf0.001"
+    assert sorted(map(str, foreach_row_writer(spark, root).collect())) == sorted(map(str, int_tokens(spark, root).collect()))
+
+
+def test_split_files_in_one_job(spark, work_dir):
+    from rill.streaming.sinks import split_files
+    write = split_files({"valid": f"{work_dir}/good", "invalid": f"{work_dir}/bad"}, "outcome")
+    rows = spark.createDataFrame([(1, None, "valid"), (None, "x", "invalid"), (1, None, "valid")], "value int, token string, outcome string")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("split", "split")
+    assert write(rows, 0) == {"valid", "invalid"}
+    assert len(tracker.getJobIdsForGroup("split")) == 1
+    spark.sparkContext.setJobGroup("rest", "rest")
+    assert write(rows, 0) == {"valid", "invalid"}  # replayed
+    assert write(rows.where("value = 1"), 1) == {"valid"} and write(rows.limit(0), 2) == set()
+    assert values(spark, f"{work_dir}/good/0") == values(spark, f"{work_dir}/good/1") == [1, 1]
+    assert [r.token for r in spark.read.json(f"{work_dir}/bad/0").collect()] == ["x"]
+    assert sorted(os.listdir(f"{work_dir}/good")) == ["0", "1"] and os.listdir(f"{work_dir}/bad") == ["0"]
