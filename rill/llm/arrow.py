@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,22 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]]
     return df.mapInArrow(run, schema)
 
 
+_release: list[Timer] = []
+
+
+def _release_soon() -> None:
+    """Give back what Arrow keeps of finished batches, a second after the last one.
+
+    Workers outlive their tasks, so kept memory would be missing in whatever runs next.
+    """
+    while _release:
+        _release.pop().cancel()
+    timer = Timer(1.0, pa.default_memory_pool().release_unused)
+    timer.daemon = True
+    timer.start()
+    _release.append(timer)
+
+
 def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, list]]:
     """Slices (from, to, values) of about ``size`` bytes of a column; a longer text is a slice of its own.
     An empty column gives one empty slice.
@@ -49,3 +66,4 @@ def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int
         b = max(a + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield a, b, texts.slice(a, b - a).to_pylist()
         a = b
+    _release_soon()

@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,18 +126,18 @@ def learn_cutoffs(documents: DataFrame, labels: DataFrame, stratum: str = "lang"
     strata = max(counts.select("stratum").distinct().count(), 1)
     each_error, each_risk = error / (strata * len(RULES)), risk / len(RULES)
 
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"stratum": [rows["stratum"].iloc[0]]}
+    def choose(rows: pa.Table) -> pa.Table:
+        rules, steps, numbers = (np.asarray(rows[c]) for c in ("rule", "step", "count"))
+        out = {"stratum": rows["stratum"].slice(0, 1)}
         for rule in RULES:
             held = np.zeros(STEPS + 1, np.int64)
-            mine = rows[rows["rule"] == rule]
-            held[mine["step"]] = mine["count"]
+            held[steps[rules == rule]] = numbers[rules == rule]
             above = held.sum() - np.cumsum(held)
-            out[f"max_{rule}"] = [strictest_cutoff(above.tolist(), int(held.sum()), each_risk, each_error)]
-        return pd.DataFrame(out).astype({f"max_{rule}": "Int32" for rule in RULES})
+            out[f"max_{rule}"] = pa.array([strictest_cutoff(above.tolist(), int(held.sum()), each_risk, each_error)], pa.int32())
+        return pa.table(out)
 
     schema = "stratum string, " + ", ".join(f"max_{rule} int" for rule in RULES)
-    return counts.withColumn("stratum", F.col("stratum").cast("string")).groupBy("stratum").applyInPandas(choose, schema), strata
+    return counts.withColumn("stratum", F.col("stratum").cast("string")).groupBy("stratum").applyInArrow(choose, schema), strata
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK) -> DataFrame:
