@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.operators import lateness
-from rill.operators.windows import duration_seconds
+from rill.operators.windows import duration_seconds, floor_time
 
 
 def enrich(stream: DataFrame, table: DataFrame, on: str | list[str],
@@ -113,3 +113,29 @@ def replayed_interval_join(left: DataFrame, right: DataFrame, keys: tuple[str, s
     final = lateness.joint_closing_watermark(marks, delay)
     evicted = (F.col(times[0]) + F.expr(f"INTERVAL {upper}")) < final
     return joined.where(F.col(times[1]).isNotNull() | evicted)
+
+
+def join_as_of(rows: DataFrame, facts: DataFrame, key: str, time: str, order: tuple[str, ...] = (),
+               period: str = "1 hour") -> DataFrame:
+    """Each row with the latest fact of its key at or before its time, as the struct ``fact``.
+
+    ``time`` names the time column of both inputs.  Among facts of equal times the one that is
+    last by ``order`` counts.  ``fact`` holds all columns of ``facts`` but the key, and is null
+    where there is none; null keys find none.
+
+    Rows are compared with facts within one ``period`` only; the newest fact of earlier periods
+    comes from a table of one row per key and period.  So a key that is in much of the input is
+    spread over as many groups as there are periods.
+    """
+    rest = [c for c in facts.columns if c not in (key, time, *order)]
+    latest = F.struct(time, *order, *rest)
+    events = facts.select(key, time, latest.alias("fact"), F.lit(None).cast(rows.schema).alias("row")) \
+        .unionByName(rows.select(key, time, F.struct(*rows.columns).alias("row")), allowMissingColumns=True) \
+        .where(F.col(key).isNotNull() | F.col("row").isNotNull()).withColumn("period", floor_time(time, period))
+    # A range frame holds all facts of the row's own time, whatever their place.
+    inside = Window.partitionBy(key, "period").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = events.withColumn("fact", F.max("fact").over(inside)).where(F.col("row").isNotNull())
+    earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (events.groupBy(key, "period").agg(F.max("fact").alias("newest"))
+               .select(key, "period", F.max("newest").over(earlier).alias("carried")).where(F.col("carried").isNotNull()))
+    return found.join(carried, [key, "period"], "left").select("row.*", F.coalesce("fact", "carried").alias("fact"))

@@ -39,13 +39,11 @@ def event_window_count_sorted(spark: SparkSession, root: str) -> DataFrame:
     return sorted_result(counts, "window_start", "word")
 
 
-def admitted_window_words(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
-                          delay: str = DELAY) -> tuple[DataFrame, DataFrame]:
-    """Window counts of words admitted by a watermarked stream, and the batch watermarks.
+def marked_window_words(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
+                        delay: str = DELAY) -> tuple[DataFrame, DataFrame]:
+    """Word counts per window and batch watermark, and the batch watermarks.
 
-    Lines are replayed one micro-batch per arrival hour.  A word counts in
-    each of its windows whose end is after the watermark of its batch; in a
-    closed window it is ignored, as the stream's state for it is gone.
+    Lines are replayed one micro-batch per arrival hour.
     """
     valid = lateness.with_batch(parse_timed_lines(lines), "arrival_ts") \
                     .where(F.col("ts").isNotNull())
@@ -53,10 +51,24 @@ def admitted_window_words(lines: DataFrame, size: str = SIZE, slide: str = SLIDE
     words = tokenize(lateness.attach_watermark(valid, marks), "words", SPACE,
                      keep=["ts", lateness.WATERMARK])
     panes = pane_counts(words, "ts", ["word", lateness.WATERMARK], size, slide)
-    windows = panes.select(window_column("ts", size, slide).alias("window"), "word",
-                           lateness.WATERMARK, "count")
-    open_ = F.col(lateness.WATERMARK).isNull() | (F.col("window.end") > F.col(lateness.WATERMARK))
-    counts = windows.where(open_).groupBy("window", "word").agg(F.sum("count").alias("count"))
+    return panes.select(window_column("ts", size, slide).alias("window"), "word",
+                        lateness.WATERMARK, "count"), marks
+
+
+# Whether the window was still open when the batch of a word arrived.
+_OPEN = f"({lateness.WATERMARK} IS NULL OR window.end > {lateness.WATERMARK})"
+
+
+def admitted_window_words(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
+                          delay: str = DELAY) -> tuple[DataFrame, DataFrame]:
+    """Window counts of words admitted by a watermarked stream, and the batch watermarks.
+
+    A word counts in each of its windows whose end is after the watermark of
+    its batch; in a closed window it is ignored, as the stream's state for it
+    is gone.
+    """
+    windows, marks = marked_window_words(lines, size, slide, delay)
+    counts = windows.where(_OPEN).groupBy("window", "word").agg(F.sum("count").alias("count"))
     return flatten_window(counts), marks
 
 
@@ -95,6 +107,21 @@ def window_top_words(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
             .select("window_start", "window_end", "rank", "word", "count"))
 
 
+def window_count_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Final window counts that late words made too small, with the count over all words.
+
+    ``emitted_count`` is what ``window_count_append`` emitted (0 if it had no such row).  Both
+    counts come from one aggregate, so the input is read and shuffled once.
+    """
+    windows, marks = marked_window_words(_lines(spark, root))
+    counts = windows.groupBy("window", "word").agg(
+        F.sum(F.expr(f"if({_OPEN}, count, 0)")).alias("emitted_count"), F.sum("count").alias("full_count"))
+    final = F.col("window_end") <= lateness.closing_watermark(marks, DELAY)
+    return (counts.select("window.start", "window.end", "word", "emitted_count", "full_count")
+            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+            .where(final & (F.col("emitted_count") < F.col("full_count"))))
+
+
 def late_line_audit(spark: SparkSession, root: str, size: str = SIZE,
                     slide: str = SLIDE, delay: str = DELAY) -> DataFrame:
     """Valid lines ignored entirely because all their windows were closed.

@@ -6,15 +6,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.operators import lateness
 from rill.operators.aggregates import count_by, distinct_values
-from rill.operators.joins import enrich, replayed_interval_join, replayed_join
+from rill.operators.joins import enrich, join_as_of, replayed_interval_join, replayed_join
 from rill.operators.records import parse_delimited, parse_person_lines
 from rill.sources.lines import read_recorded_lines
+from rill.session import scratch_dir
 from rill.sources.tables import read_table
+from rill.streaming.versions import VersionedTable, read_versioned
 
 DELAY = "2 minutes"
 
@@ -83,6 +85,50 @@ def person_visits(spark: SparkSession, root: str, gap_seconds: int = 600) -> Dat
     ).select("name", "first_seen", "last_seen", "left_n", "right_n")
 
 
+def ages_with_sex_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each age report with the sex last reported for the person up to that moment."""
+    reports = parse_person_lines(read_recorded_lines(spark, root, "right_lines"), ("age", "signed_int"), keep=("line_id",))
+    sexes = parse_person_lines(read_recorded_lines(spark, root, "left_lines"), ("sex", "text"), keep=("arrival_ts", "line_id"))
+    joined = join_as_of(reports, sexes, "name", "ts", order=("arrival_ts", "line_id"))
+    return joined.select("line_id", "name", "age", "ts", "fact.sex", F.col("fact.ts").alias("sex_ts"))
+
+
+def person_retention(spark: SparkSession, root: str) -> DataFrame:
+    """People grouped by the day they were first seen, counted on every day they were seen.
+
+    Sightings are counted per person and day before anything else, so a person seen very
+    often is a handful of rows.
+    """
+    seen = sightings(spark, root).select("name", F.col("ts1").alias("ts")).union(
+        age_events(spark, root).select("name", F.col("ts2").alias("ts")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86_400).cast("int"))  # UTC in any session
+    daily = seen.groupBy("name", day.alias("day")).agg(F.count("*").alias("sightings"))
+    first = daily.withColumn("first_day", F.min("day").over(Window.partitionBy("name")))
+    return first.groupBy("first_day", "day").agg(F.count("*").alias("people"), F.sum("sightings").alias("sightings"))
+
+
+def refreshed_profiles(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """``stored`` (name, sex) with the latest report of each name merged in.
+
+    ``reports`` has ``name, sex, ts, arrival_ts, line_id``.  A reported name has one row, which
+    replaces all stored ones; other stored rows stay as they are.
+    """
+    latest = (reports.groupBy("name").agg(F.max(F.struct("ts", "arrival_ts", "line_id", "sex")).alias("last"))
+              .select("name", "last.sex", F.col("last.ts").alias("reported_at")))
+    if "reported_at" not in stored.columns:
+        stored = stored.withColumn("reported_at", F.lit(None).cast("timestamp"))
+    kept = stored.join(latest.select("name"), "name", "left_anti")
+    return kept.select("name", "sex", "reported_at").union(latest)
+
+
+def profiles_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the refreshed lookup table as a new version, which readers see in one step."""
+    reports = parse_person_lines(read_recorded_lines(spark, root, "left_lines"), ("sex", "text"), keep=("arrival_ts", "line_id"))
+    table = scratch_dir(spark, "profiles")
+    VersionedTable(table).replace(refreshed_profiles(profiles(spark, root), reports), 0)
+    return read_versioned(spark, table)
+
+
 def join_streams_inner(spark: SparkSession, root: str) -> DataFrame:
     """Every (sighting, age) pair with equal names, over the whole history."""
     left, right = sightings(spark, root), age_events(spark, root)

@@ -256,8 +256,60 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, w
 FROM ({NONWORD_WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 2
 """
 
+WINDOW_COUNT_CORRECTIONS_SQL = _TIMED_MARKED + f""",
+complete AS (
+  SELECT make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS window_end, word, count(*) AS full_count
+  FROM (SELECT word, ts, (epoch_us(ts) // 120000000 - i) * 120000000 AS s
+        FROM (SELECT ts, unnest({_f(_SPACE_LIST, 'words')}) AS word FROM valid
+              WHERE {_f(_SPACE_KEEP, 'words')}) AS w, range(5) AS r(i))
+  WHERE epoch_us(ts) < s + 600000000 GROUP BY ALL)
+SELECT window_start, window_end, word, coalesce(a.count, 0) AS emitted_count, full_count
+FROM complete LEFT JOIN admitted AS a USING (window_start, window_end, word)
+WHERE window_end <= (SELECT max(ts) - INTERVAL 2 MINUTE FROM valid) AND coalesce(a.count, 0) <> full_count
+"""
+
+_PERSON_LINES = """
+SELECT line_id, arrival_ts, split_part(value, ',', 1) AS name, split_part(value, ',', 2) AS second, {ts} AS ts
+FROM {table} WHERE len(string_split(value, ',')) >= 3 AND {ts} IS NOT NULL
+"""
+_SEXES = _PERSON_LINES.format(table="left_lines", ts=_f(_TIME, "split_part(value, ',', 3)"))
+_AGES = _PERSON_LINES.format(table="right_lines", ts=_f(_TIME, "split_part(value, ',', 3)"))
+
+AGES_WITH_SEX_AS_OF_SQL = f"""
+SELECT r.line_id, r.name, {_f(_SIGNED_INT, 'any_value(r.second)')} AS age, r.ts,
+       arg_max(l.second, (l.ts, l.arrival_ts, l.line_id)) AS sex, max(l.ts) AS sex_ts
+FROM ({_AGES}) AS r LEFT JOIN ({_SEXES}) AS l ON l.name = r.name AND l.ts <= r.ts
+GROUP BY r.line_id, r.name, r.ts
+"""
+
+PERSON_RETENTION_SQL = f"""
+WITH seen AS (SELECT name, CAST(ts AS DATE) AS day FROM ({_SEXES}) UNION ALL SELECT name, CAST(ts AS DATE) FROM ({_AGES})),
+first AS (SELECT name, min(day) AS first_day FROM seen GROUP BY name)
+SELECT first_day, day, count(DISTINCT name) AS people, count(*) AS sightings
+FROM seen JOIN first USING (name) GROUP BY first_day, day
+"""
+
+PROFILES_REFRESH_SQL = f"""
+WITH latest AS (SELECT name, arg_max(second, (ts, arrival_ts, line_id)) AS sex, max(ts) AS reported_at FROM ({_SEXES}) GROUP BY name)
+SELECT name, sex, NULL AS reported_at FROM person_profiles WHERE name NOT IN (SELECT name FROM latest)
+UNION ALL SELECT * FROM latest
+"""
+
+NEXT_WORDS_SQL = """
+WITH lines AS (SELECT regexp_extract_all(value, '[A-Za-z0-9_]+') AS w FROM word_lines),
+pairs AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM lines WHERE len(w) > 1),
+counts AS (SELECT word, next_word, count(*) AS count FROM pairs GROUP BY ALL)
+SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY count DESC, next_word) AS INTEGER) AS rank, next_word, count
+FROM counts QUALIFY rank <= 2
+"""
+
 # Every job with a restatement, by job name.
 BY_JOB = {
+    "window_count_corrections": WINDOW_COUNT_CORRECTIONS_SQL,
+    "ages_with_sex_as_of": AGES_WITH_SEX_AS_OF_SQL,
+    "person_retention": PERSON_RETENTION_SQL,
+    "profiles_refresh": PROFILES_REFRESH_SQL,
+    "next_words": NEXT_WORDS_SQL,
     "reversed_words_to_files": REVERSED_WORDS_SQL,
     "word_count_complete": SPACE_WORD_COUNT_SQL,
     "word_count_sql": SPACE_WORD_COUNT_SQL,

@@ -160,3 +160,19 @@ def live_top_words(spark: SparkSession, root: str) -> DataFrame:
     table = publish_word_counts(spark, _lines(spark, root, stream=True), "live_word_counts", work)
     return top_k(table, "word", "count", 2).select(
         F.col("rank").cast("int").alias("rank"), "word", "count")
+
+
+def next_words(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """The ``k`` words that most often follow each word within a line; ties by next word.
+
+    Words are runs of ASCII letters, digits and underscores.  Pairs are counted within tasks
+    before the shuffle, and Spark keeps only the first ``k`` of a word in each task before it
+    ranks them.
+    """
+    lines = read_recorded_lines(spark, root, "word_lines")
+    words = lines.select(F.regexp_extract_all("value", F.lit("[A-Za-z0-9_]+"), F.lit(0)).alias("words")).where(F.size("words") > 1)
+    pairs = words.select(F.explode(F.arrays_zip(
+        F.slice("words", 1, F.size("words") - 1).alias("word"), F.slice("words", 2, F.size("words") - 1).alias("next_word"))).alias("pair"))
+    counts = pairs.groupBy("pair.word", "pair.next_word").count()
+    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("count"), "next_word"))
+    return counts.withColumn("rank", place).where(F.col("rank") <= k).select("word", "rank", "next_word", "count")

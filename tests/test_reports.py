@@ -70,3 +70,42 @@ def test_upsert_inserts_or_rewrites_each_occurrence(spark):
     second = merge(first, [1, 5, 200])
     assert sorted(r.id for r in second.collect()) == [3, 5, 100, 300, 20000]
     assert sorted(r.id for r in merge(merge(None, [1, 100]), [1]).collect()) == [100]
+
+
+def test_people_files_in_either_column_order(spark, work_dir):
+    from rill.plans.people_files import load_people_any_order
+
+    files = {"a": ["Orla,21,f", '"Roe, Pia", 30 ,', "Edda,f,40", " ", "Kofi"], "b": ["Orla,f,21", "Pia,7,8", "Edda,,-3", "Kofi,m,x"],
+             "tie": ["Orla,1,2"]}
+    lines = [(10 * i + j, value, name) for i, (name, values) in enumerate(files.items()) for j, value in enumerate(values)]
+    load_people_any_order(spark.createDataFrame(lines, "line_id long, value string, file_name string"), work_dir)
+    people = spark.read.parquet(f"{work_dir}/people").collect()
+    assert sorted(tuple(r) for r in people) == [
+        (0, "a", "Orla", 21, "f"), (1, "a", "Roe, Pia", 30, ""), (10, "b", "Orla", 21, "f"), (11, "b", "Pia", 8, "7"),
+        (12, "b", "Edda", -3, ""), (20, "tie", "Orla", 1, "2")]
+    rest = spark.read.parquet(f"{work_dir}/quarantine").collect()
+    assert sorted((r.line_id, r.value) for r in rest) == [(2, "Edda,f,40"), (4, "Kofi"), (13, "Kofi,m,x")]
+
+
+def test_refreshing_profiles_again_changes_nothing(spark):
+    from rill.plans.people import refreshed_profiles
+
+    stored = spark.createDataFrame([("Orla", "f"), ("Orla", "x"), ("Pia", None), ("Pia", None)], "name string, sex string")
+    reports = spark.createDataFrame([("Orla", "old", at("09:00"), at("10:00"), 1), ("Orla", "", at("09:30"), at("09:40"), 2),
+                                     ("Kofi", "m", at("09:00"), at("10:00"), 3)],
+                                    "name string, sex string, ts timestamp, arrival_ts timestamp, line_id long")
+    once = refreshed_profiles(stored, reports)
+    rows = sorted(map(str, once.collect()))
+    assert sorted((r.name, r.sex or "") for r in once.collect()) == [("Kofi", "m"), ("Orla", ""), ("Pia", ""), ("Pia", "")]
+    assert sorted(map(str, refreshed_profiles(once, reports).collect())) == rows
+
+
+def test_latest_fact_of_an_earlier_period_or_the_same_moment(spark):
+    from rill.operators.joins import join_as_of
+
+    rows = spark.createDataFrame([(1, "k", at("12:00")), (2, "k", at("08:00")), (3, None, at("12:00")), (4, "k", at("09:10"))],
+                                 "id int, k string, t timestamp")
+    facts = spark.createDataFrame([("k", at("09:10"), 1, "a"), ("k", at("09:10"), 2, "b"), (None, at("09:00"), 1, "none"),
+                                   ("k", at("12:01"), 3, "later")], "k string, t timestamp, n int, v string")
+    found = join_as_of(rows, facts, "k", "t", order=("n",)).select("id", "fact.v").collect()
+    assert sorted((r.id, r.v) for r in found) == [(1, "b"), (2, None), (3, None), (4, "b")]
