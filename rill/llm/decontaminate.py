@@ -7,11 +7,15 @@ the window, say where the window would begin, and they are intersected with the
 term at its own place.  What remains is compared word by word for an exact phrase match; a
 window whose two rarest terms only stand near their places is a proximity match.
 
+Windows are looked up in blocks of bounded size, each of which goes to all tasks, so documents
+are never shuffled by their words.
+
 Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 SLACK = 3
-BROADCAST_ROWS = 500_000
+BLOCK_ROWS = 500_000
 _SEPARATORS = r"[\x00-/:-@\[-`{-\x7f]+"
 
 
@@ -32,10 +36,14 @@ def words(text: Column) -> Column:
     return _raw_words(F.translate(text.cast("string"), ascii_uppercase, ascii_lowercase))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A written table, marked for broadcast if its measured row count allows it."""
+def _blocks(df: DataFrame) -> list[DataFrame]:
+    """A written table in blocks of about BLOCK_ROWS rows at most, each marked for broadcast."""
     df = df.checkpoint()
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    number = -(-df.count() // BLOCK_ROWS)
+    if number <= 1:
+        return [F.broadcast(df)]
+    place = F.pmod(F.xxhash64(*df.columns), F.lit(number))
+    return [F.broadcast(df.where(place == i)) for i in range(number)]
 
 
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -60,11 +68,11 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, window: int = WIND
     key = F.xxhash64("doc_id", "text")
     phrases = item_windows(items, window).checkpoint()
     terms = phrases.select(F.posexplode("phrase").alias("place", "term"), "phrase")
-    vocabulary = _small(terms.select("term").distinct())
     tokens = documents.select(F.explode(words(F.col("text"))).alias("term"))
-    frequency = tokens.join(vocabulary, "term").groupBy("term").count()
+    known = [tokens.join(block, "term", "left_semi") for block in _blocks(terms.select("term").distinct())]
+    frequency = reduce(DataFrame.union, known).groupBy("term").count()
     rarest = F.array_sort(F.collect_list(F.struct("count", "place", "term")))
-    queries = _small(
+    queries = (
         terms.join(frequency, "term").groupBy("phrase").agg(rarest.alias("by_count"), F.count("*").alias("found"))
         .where(F.col("found") >= F.least(F.size("phrase"), F.lit(2)))
         .join(phrases, "phrase")
@@ -75,7 +83,8 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, window: int = WIND
     )
 
     indexed = documents.select(key.alias("row_key"), words(F.col("text")).alias("words"))
-    postings = indexed.select("row_key", "words", F.posexplode("words").alias("position", "term")).join(queries, "term")
+    indexed = indexed.select("row_key", "words", F.posexplode("words").alias("position", "term"))
+    postings = reduce(DataFrame.union, [indexed.join(block, "term") for block in _blocks(queries)])
     start = F.col("position") - F.col("place")
     expected = start + F.col("next_place")
     first = F.greatest(expected - slack, F.lit(0))
@@ -101,8 +110,10 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, window: int = WIND
 def without_benchmark(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no exact benchmark window, with all their columns."""
     hit = benchmark_matches(documents, items).where("n_hit > 0").select(F.col("row_key").alias("_hit_key")).distinct()
+    hit = hit.checkpoint()
+    few = hit.count() <= BLOCK_ROWS  # otherwise documents are shuffled by their key, once
     return (documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-            .join(_small(hit), F.col("_row_key") == F.col("_hit_key"), "left_anti").drop("_row_key"))
+            .join(F.broadcast(hit) if few else hit, F.col("_row_key") == F.col("_hit_key"), "left_anti").drop("_row_key"))
 
 
 def match_documents(spark: SparkSession, root: str) -> DataFrame:

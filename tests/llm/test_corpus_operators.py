@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rill.llm import decontaminate
 from rill.llm.components import components
 from rill.llm.decontaminate import match_documents
 from rill.llm.near_duplicates import link_documents, tree_links
@@ -59,7 +60,7 @@ def test_near_duplicates_equal_all_pairs(spark, data_dir):
     assert found == {doc: (len(members), label[doc]) for doc, members in sets.items()}
 
 
-def test_benchmark_matches_equal_plain_search(spark, data_dir):
+def test_benchmark_matches_equal_plain_search(spark, data_dir, monkeypatch):
     root = f"{data_dir}/sf0.01"
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     windows = defaultdict(set)
@@ -78,6 +79,8 @@ def test_benchmark_matches_equal_plain_search(spark, data_dir):
         digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
         expected[row.doc_id] = (len(words), len(hit), len(items), digest, bool(hit))
     assert {r.doc_id: tuple(r)[1:] for r in match_documents(spark, root).collect()} == expected
+    monkeypatch.setattr(decontaminate, "BLOCK_ROWS", 2_000)  # several blocks of terms and windows
+    assert {r.doc_id: tuple(r)[1:] for r in match_documents(spark, root).collect()} == expected
 
 
 def test_toxicity_on_held_out_labels(spark, data_dir):
@@ -153,3 +156,10 @@ def test_url_rules_and_templates(spark):
     rows = [(i, f"http://shop.org/buy/sale/{i}") for i in range(40)] + [(100 + i, f"http://shop.org/read/post/{i}") for i in range(40)]
     judged = judge_urls(spark.createDataFrame([*rows, (999, "http://shop.org/buy/other/1")], "id int, url string"), rules)
     assert {r.id: r.verdict for r in judged.collect()} == {i: "block" if i < 100 or i == 999 else "allow" for i, _ in [*rows, (999, "")]}
+
+
+def test_urls_that_differ_deep_in_the_path(spark):
+    start = "http://docs.org/a/b/c/d/e"
+    rows = [(i, f"{start}/{'old' if i < 30 else 'new'}/page/{i}") for i in range(60)] + [(60, start + "/x" * 200)]
+    judged = judge_urls(spark.createDataFrame([*rows, (61, f"{start}/old/other")], "id int, url string"), [("block", "docs.org", "/a/b/c/d/e/old/page/")])
+    assert {r.id: r.verdict for r in judged.collect()} == {i: "block" if i < 30 or i == 61 else "allow" for i in range(62)}

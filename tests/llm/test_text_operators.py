@@ -147,3 +147,12 @@ def test_very_long_numbers():
     assert pattern_spans(f"{zeros}1.2.3.4") == [(0, 1, 5007)]
     assert pattern_spans(f"{zeros}.{zeros}.0.0") == [(0, 1, 10_005)]
     assert pattern_spans(f"{zeros}256.2.3.4") == pattern_spans("9" * 5000 + ".2.3.4") == []
+
+
+def test_licence_variants_are_told_apart():
+    automaton = SuffixAutomaton(NOTICES, NAMES)
+    cases = {"Text: CC BY-NC 4.0.": ["cc-by-nc"], "cc by-nc-sa": ["cc-by-nc-sa"], "CC BY 4.0": [], "cc by cc by nc": ["cc-by-nc"],
+             "under the terms of the GNU Lesser General Public License v3": ["lgpl"], "a mile by nc": [],
+             "licensed under a Creative Commons Attribution-ShareAlike licence": ["cc-by-sa"]}
+    for text, labels in cases.items():
+        assert sorted({label for label, *_ in automaton.spans(automaton.scan(words_of(text.encode()))[1])}) == labels, text
