@@ -4,12 +4,15 @@ Rules decide the URLs they fit.  For all others a tree is grown per host: its le
 path's segments, where numbers and other variable segments become the wildcard ``*``.  URLs
 that a rule decides are the labels.  A branch whose share of blocked URLs does not differ
 significantly from that of its parent is merged into it, so it is judged by the parent's
-counts; a branch that differs keeps its own.  A URL is rejected if the smoothed share of
+counts; a branch that differs keeps its own.  Branches grow over whole paths, as long as they
+hold both blocked and other URLs; below that, all URLs share one verdict anyway.  A URL is rejected if the smoothed share of
 blocked URLs in its template is high.  URLs that no rule decides count as ordinary.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,6 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 
-DEPTH = 4
 # A segment seen in a smaller share of its parent's URLs than this is variable.
 RARE = 0.05
 # Standard errors that a branch's share must differ by to stand on its own.
@@ -53,8 +55,8 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def _segments(path: Column) -> Column:
-    """The path's first DEPTH segments; those with digits only, or long ones with digits, are variable."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """The path's segments; those with digits only, or long ones with digits, are variable."""
+    parts = F.filter(F.split(path, "/"), lambda s: s != "")
     variable = r"\A[0-9]+(\.[a-z]+)?\z|\A(?=.*[0-9]).{12,}\z"
     return F.transform(parts, lambda s: F.when(s.rlike(variable), "*").otherwise(s))
 
@@ -68,7 +70,8 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
     level = urls.join(nodes.select("host", F.col("total").alias("up_total"), F.col("blocked").alias("up_blocked"),
                                    (F.col("blocked") / F.col("total")).alias("share")), "host")
     level = level.withColumn("node", F.array().cast("array<string>"))
-    for depth in range(DEPTH):
+    grown, depth = [], 0
+    while True:
         segment = F.get("segments", F.lit(depth))
         counts = (level.withColumn("segment", segment).where("segment is not null").groupBy("host", "node", "segment")
                   .agg(F.sum("total").alias("seen"), F.first("up_total").alias("of")))
@@ -87,9 +90,15 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
         branch = branch.select(
             "host", "node", F.when(differs, smoothed).otherwise(F.col("up_share")).alias("share"),
             F.when(differs, F.col("own_total")).otherwise(F.col("old_total")).alias("up_total"),
-            F.when(differs, F.col("own_blocked")).otherwise(F.col("old_blocked")).alias("up_blocked"))
+            F.when(differs, F.col("own_blocked")).otherwise(F.col("old_blocked")).alias("up_blocked"),
+            ((F.col("own_blocked") > 0) & (F.col("own_blocked") < F.col("own_total"))).alias("mixed"))
         level = joined.select("host", "segments", "total", "blocked", "node").join(branch, ["host", "node"]).checkpoint()
-    return level.select("host", "segments", "share", F.concat(F.lit("/"), F.array_join("node", "/")).alias("template"))
+        depth += 1
+        if level.where(F.col("mixed") & (F.size("segments") > depth)).isEmpty():
+            break
+        grown.append(level.where("not mixed"))
+        level = level.where("mixed").drop("mixed")
+    return reduce(DataFrame.unionByName, [g.drop("mixed") for g in [*grown, level]]).select("host", "segments", "share", F.concat(F.lit("/"), F.array_join("node", "/")).alias("template"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
