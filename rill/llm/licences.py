@@ -48,9 +48,38 @@ NOTICES = [
             "is hereby granted"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+               "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"),
+    ("gpl", "You should have received a copy of the GNU General Public License along with this program"),
+    ("lgpl", "You should have received a copy of the GNU Lesser General Public License along with this library"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer"),
+    ("mpl", "If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work"),
+    # Variants whose names begin like that of a more permissive licence.
+    ("cc-by-sa", "CC BY-SA"),
+    ("cc-by-nd", "CC BY-ND"),
+    ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-nc-sa", "CC BY-NC-SA"),
+    ("cc-by-nc-nd", "CC BY-NC-ND"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("agpl", "GNU Affero General Public License"),
 ]
 
 SHORTEST_MATCH = 4
+# Notices of fewer words must be matched whole.
+SHORTEST_NOTICE = 8
 WIDEST_GAP = 8
 LEAST_COVERED = 0.6
 
@@ -68,6 +97,8 @@ class _State:
     ends: set[tuple[int, int]] = field(default_factory=set)
     #: Names that the state's words end with: (label, words in the name).
     names: list[tuple[str, int]] = field(default_factory=list)
+    #: The longest short notice that the state's words end with: (words in it, its own state).
+    short: tuple[int, int] = (0, 0)
 
 
 class SuffixAutomaton:
@@ -90,8 +121,13 @@ class SuffixAutomaton:
                 self.states[state.link].ends |= state.ends
         for phrase, label in phrases:
             self.states[self._walk(phrase)].names.append((label, len(phrase)))
+        for _, text in notices:
+            if len(sequence := words_of(text.encode())) < SHORTEST_NOTICE:
+                at = self._walk(sequence)
+                self.states[at].short = max(self.states[at].short, (len(sequence), at))
         for state in sorted(self.states[1:], key=lambda s: s.length):
             state.names = state.names + self.states[state.link].names
+            state.short = max(state.short, self.states[state.link].short)
 
     def _walk(self, sequence: list[bytes]) -> int:
         at = 0
@@ -147,16 +183,19 @@ class SuffixAutomaton:
             length += 1
             if states[at].names:
                 places += [(label, i - n + 1) for label, n in states[at].names if n <= length]
+            if 0 < states[at].short[0] <= length:
+                matches.append((i, *states[at].short))
         if length >= SHORTEST_MATCH:
             matches.append((len(words) - 1, length, at))
         return places, matches
 
     def spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
         """Chain matches of one notice into (label, first word, end, covered share)."""
-        by_notice = defaultdict(list)
+        by_notice = defaultdict(set)
         for last, length, at in matches:
             for notice, position in self.states[at].ends:
-                by_notice[notice].append((last - length + 1, last + 1, position - length + 1, position + 1))
+                if length >= min(SHORTEST_MATCH, self.sizes[notice]) and (self.sizes[notice] >= SHORTEST_NOTICE or length == self.sizes[notice]):
+                    by_notice[notice].add((last - length + 1, last + 1, position - length + 1, position + 1))
         found = []
         for notice, parts in by_notice.items():
             chain = None
@@ -167,7 +206,9 @@ class SuffixAutomaton:
                 if chain and chain[3] >= LEAST_COVERED * self.sizes[notice]:
                     found.append((self.labels[notice], chain[0], chain[1], min(1.0, chain[3] / self.sizes[notice])))
                 chain = (start, end, to, to - at)
-        return sorted(found, key=lambda s: s[1:])
+        # Of the notices that begin at one word the longest counts: CC BY-NC-SA is not CC BY-NC.
+        longest = {start: end for _, start, end, _ in sorted(found, key=lambda s: s[2])}
+        return sorted((s for s in found if s[2] == longest[s[1]]), key=lambda s: s[1:])
 
 
 SCHEMA = """doc_id {id}, n_words long, places array<struct<label: string, start: long>>,
