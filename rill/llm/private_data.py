@@ -1,21 +1,23 @@
-"""Find and mask personal data: e-mail and IP addresses, card and phone numbers.
+"""Find and mask personal data: e-mail and IP addresses, card and phone numbers, and secrets.
 
 Exact patterns find the standard forms.  Their spans also label a sample of text windows, on
 which a character tagger (a bidirectional LSTM with a CRF) is trained; some labelled spans are
 rewritten without their plus sign or with other separators, so that the tagger learns the
 shape of the data rather than the pattern.  It then adds spans that the patterns miss.
 
+A secret is a long value assigned to a name such as ``token``; from these the tagger also learns
+what secrets look like elsewhere.
+
 Every kind of personal data here holds a digit or an at sign, so all text around one of these
-characters is tagged, in overlapping windows.  A span cut by a window's edge lies whole in the
-next window; the windows' spans are reconciled over the whole text, those found by most
-windows first.
+characters is tagged, in overlapping windows.  Each character takes its tag from the window in
+which it is further from the edge; spans are read from these tags over the whole text, so a
+span may be longer than a window.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -27,7 +29,10 @@ from pyspark.sql import types as T
 from rill.llm.arrow import text_blocks
 from rill.llm.tagger import Tagger
 
+#: Kinds with a standard form.
 KINDS = ("email", "ip", "card", "phone")
+SECRET = len(KINDS)
+NAMES = (*KINDS, "secret")
 Span = tuple[int, int, int]  # start, number of the kind, end
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -35,6 +40,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SECRET = re.compile(r"""(?i:token|secret|password|passwd|api[_-]?key) ?[=:] ?["']?([A-Za-z0-9+/_=-]{16,})(?![A-Za-z0-9+/_=-])""")
 _TELLING = re.compile(r"[0-9@]")
 
 
@@ -77,17 +83,29 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def secret_spans(text: str) -> list[Span]:
+    """Long values of letters and digits that are assigned to a name such as ``token``."""
+    return [(m.start(1), SECRET, m.end(1)) for m in _SECRET.finditer(text) if _mixed(m[1])]
+
+
+def _mixed(value: str) -> bool:
+    """Whether a value mixes letters and digits as random ones do, unlike words and numbers."""
+    digits = len(_digits(value))
+    return 2 <= digits <= len(value) - 2
+
+
 # The tagger.
 
 WINDOW, STRIDE, CONTEXT = 64, 32, 20
 HIDDEN = 12
-TRAINING_WINDOWS = 4_000
+# Training windows: those drawn for each kind, and those without any.
+KIND_WINDOWS, OTHER_WINDOWS = 400, 2_400
 TRAINING_STEPS = 250
 # Tag 0 is outside; kind k begins with tag 2k + 1 and goes on with tag 2k + 2.
-_TAGS = 1 + 2 * len(KINDS)
+_TAGS = 1 + 2 * len(NAMES)
 _ALLOWED = np.array([[b == 0 or b % 2 == 1 or a in (b, b - 1) for b in range(_TAGS)] for a in range(_TAGS)])
-_FEWEST_DIGITS = (0, 4, 13, 9)
-_MOST_DIGITS = (99, 12, 19, 15)
+_FEWEST_DIGITS = (0, 4, 13, 9, 2)
+_MOST_DIGITS = (99, 12, 19, 15, 999)
 
 _SHAPES = "@.-+()_%/:, \n"
 
@@ -130,7 +148,7 @@ def _padded(windows: list[np.ndarray]) -> np.ndarray:
 def _vary(text: str, rng: np.random.Generator) -> tuple[str, list[Span]]:
     """The window with some of its labelled spans written in another form, and the spans."""
     out, spans, at = "", [], 0
-    for start, kind, end in pattern_spans(text):
+    for start, kind, end in sorted(pattern_spans(text) + secret_spans(text)):
         if start < at:
             continue
         out += text[at:start]
@@ -165,19 +183,22 @@ def train_tagger(windows: list[str], seed: int = 0, steps: int = TRAINING_STEPS)
     return tagger
 
 
-def _window_spans(tags: np.ndarray, start: int, end: int, size: int) -> list[Span]:
-    """Spans in one window's tags, without those that its edge may cut."""
-    spans, i, n = [], 0, end - start
-    while i < n:
-        if tags[i] == 0:
-            i += 1
+def _tagged_spans(windows: list[tuple[int, int, np.ndarray | None]]) -> list[Span]:
+    """Spans in the tags of one text's windows (start, end, tags), in order; None has no tags."""
+    spans: list[Span] = []
+    for i, (start, end, tags) in enumerate(windows):
+        if tags is None:
             continue
-        kind, first = (int(tags[i]) - 1) // 2, i
-        i += 1
-        while i < n and tags[i] == 2 * kind + 2:
-            i += 1
-        if (first > 0 or start == 0) and (i < n or end == size):
-            spans.append((start + first, kind, start + i))
+        before = windows[i - 1][1] if i else start
+        after = windows[i + 1][0] if i + 1 < len(windows) else end
+        first, last = (start + max(start, before)) // 2 - start, (end + min(end, after)) // 2 - start
+        for at in np.flatnonzero(tags[first:last]).tolist():
+            place, tag = start + first + at, int(tags[first + at])
+            kind = (tag - 1) // 2
+            if spans and tag == 2 * kind + 2 and spans[-1][1:] == (kind, place):
+                spans[-1] = (spans[-1][0], kind, place + 1)
+            else:
+                spans.append((place, kind, place + 1))
     return spans
 
 
@@ -188,28 +209,27 @@ def _plausible(text: str, span: Span) -> bool:
     return (_FEWEST_DIGITS[kind] <= digits <= _MOST_DIGITS[kind] and value.strip() == value
             and (kind != 0 or "@" in value[1:-1]) and (kind != 1 or value.count(".") == 3)
             and (kind != 2 or passes_luhn(_digits(value)))
+            and (kind != SECRET or len(value) >= 16 and value.isalnum() and _mixed(value))
             and not text[end : end + 1].isalnum() and not text[max(0, start - 1) : start].isalnum())
 
 
 def _add_tagged(texts: list[str], found: list[list[Span]], tagger: Tagger) -> None:
     """Add the tagger's spans to the pattern spans of each text."""
     where = [(row, a, b) for row, text in enumerate(texts) for a, b in telling_windows(text)]
-    votes: dict[int, Counter] = {}
+    windows: dict[int, list] = {}
     for at in range(0, len(where), 1024):
         part = where[at : at + 1024]
         tags = tagger.tags(_padded([_encode(texts[row][a:b]) for row, a, b in part]))
         for (row, a, b), line in zip(part, tags, strict=True):
-            if line.any():
-                votes.setdefault(row, Counter()).update(_window_spans(line, a, b, len(texts[row])))
-    for row, counted in votes.items():
-        taken = sorted((start, end) for start, _, end in found[row])
+            windows.setdefault(row, []).append((a, b, line[: b - a].astype(np.int8) if line.any() else None))
+    for row, tagged in windows.items():
         merged: list[tuple[int, int]] = []
-        for start, end in taken:
+        for start, _, end in found[row]:
             if merged and start < merged[-1][1]:
                 merged[-1] = (merged[-1][0], max(merged[-1][1], end))
             else:
                 merged.append((start, end))
-        for span, _ in sorted(counted.items(), key=lambda v: (-v[1], v[0][0] - v[0][2], v[0])):
+        for span in _tagged_spans(tagged):
             i = bisect_left(merged, (span[2],))
             if (i == 0 or merged[i - 1][1] <= span[0]) and _plausible(texts[row], span):
                 merged.insert(i, (span[0], span[2]))
@@ -218,9 +238,9 @@ def _add_tagged(texts: list[str], found: list[list[Span]], tagger: Tagger) -> No
 
 
 def find_spans(texts: list[str], tagger: Tagger | None) -> tuple[list[list[Span]], list[list[Span]]]:
-    """Pattern spans, and all spans, of each text."""
+    """Pattern spans of the standard kinds, and all spans, of each text."""
     base = [pattern_spans(text) for text in texts]
-    every = [list(spans) for spans in base]
+    every = [sorted(spans + secret_spans(text)) for spans, text in zip(base, texts, strict=True)]
     if tagger is not None:
         _add_tagged(texts, every, tagger)
     return base, every
@@ -231,23 +251,39 @@ def mask(text: str, spans: list[Span]) -> str:
     out, at = [], 0
     for start, kind, end in sorted(spans, key=lambda s: (s[0], -s[2])):
         if start >= at:
-            out += [text[at:start], f"<{KINDS[kind]}>"]
+            out += [text[at:start], f"<{NAMES[kind]}>"]
         at = max(at, end)
     return "".join(out) + text[at:]
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
+_WINDOWS = pa.list_(pa.struct([("kind", pa.int32()), ("text", pa.string())]))
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("text", T.StringType())])))
 def _window_texts(text: pa.Array) -> pa.Array:
-    return pa.concat_arrays([pa.array([[t[a:b] for a, b in telling_windows(t or "")] for t in texts], pa.list_(pa.string()))
-                             for _, _, texts in text_blocks(text)])
+    """Each text's windows with the kind of the first span in them, or -1."""
+    done = []
+    for _, _, texts in text_blocks(text):
+        rows = []
+        for t in texts:
+            windows = [t[a:b] for a, b in telling_windows(t or "")]
+            rows.append([{"kind": min(pattern_spans(w) + secret_spans(w), default=(0, -1, 0))[1], "text": w} for w in windows])
+        done.append(pa.array(rows, _WINDOWS))
+    return pa.concat_arrays(done)
 
 
 def learn_tagger(documents: DataFrame) -> Tagger | None:
-    """Train the tagger on TRAINING_WINDOWS windows chosen by hash among all of them."""
-    windows = documents.where(F.col("text").rlike("[0-9@]")).select(F.explode(_window_texts("text")).alias("window"))
-    hashed = F.xxhash64("window")
-    sample = windows.distinct().orderBy(hashed, "window").limit(TRAINING_WINDOWS).collect()
-    return train_tagger([row["window"] for row in sample])
+    """Train the tagger on KIND_WINDOWS windows of each kind and OTHER_WINDOWS without any.
+
+    Windows are dealt to that many slots by their hash, and the one of the smallest hash is taken
+    from each slot.  So the choice is even over different windows, however often one repeats, and
+    each task hands on one window a slot at most.
+    """
+    windows = documents.where(F.col("text").rlike("[0-9@]")).select(F.explode(_window_texts("text")).alias("w")).select("w.*")
+    slots = F.when(F.col("kind") < 0, OTHER_WINDOWS).otherwise(KIND_WINDOWS)
+    hashed = F.xxhash64("text")
+    sample = windows.groupBy("kind", F.pmod(hashed, slots).alias("slot")).agg(F.min(F.struct(hashed, "text")).alias("least"))
+    return train_tagger([row["text"] for row in sample.select("kind", "slot", "least.text").orderBy("kind", "slot").collect()])
 
 
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("kind", T.StringType()),
@@ -256,7 +292,7 @@ _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()),
 
 
 def _rows(spans: list[list[Span]]) -> pa.Array:
-    return pa.array([[{"start": a, "kind": KINDS[k], "end": b} for a, k, b in s] for s in spans], _ARROW_SPANS)
+    return pa.array([[{"start": a, "kind": NAMES[k], "end": b} for a, k, b in s] for s in spans], _ARROW_SPANS)
 
 
 def span_finder(tagger: Tagger | None) -> Callable[[Column], Column]:

@@ -5,7 +5,9 @@ import pytest
 
 from rill.llm.html_text import main_text
 from rill.llm.licences import NAMES, NOTICES, SuffixAutomaton, words_of
-from rill.llm.private_data import KINDS, _ALLOWED, find_spans, mask, passes_luhn, pattern_spans, train_tagger
+from rill.llm.private_data import (
+    _ALLOWED, KINDS, _tagged_spans, find_spans, mask, passes_luhn, pattern_spans, secret_spans, train_tagger,
+)
 from rill.llm.quality import binomial_below, measure_texts, strictest_cutoff
 from rill.llm.tagger import Tagger
 from rill.llm.words import SPACED, shingles, split_words
@@ -156,3 +158,22 @@ def test_licence_variants_are_told_apart():
              "licensed under a Creative Commons Attribution-ShareAlike licence": ["cc-by-sa"]}
     for text, labels in cases.items():
         assert sorted({label for label, *_ in automaton.spans(automaton.scan(words_of(text.encode()))[1])}) == labels, text
+
+
+def test_secrets_are_values_of_telling_names():
+    # Made up for the test.
+    value = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    assert secret_spans(f'set token = "{value}" here') == [(13, 4, 53)]
+    assert mask(f"password: {value}", secret_spans(f"password: {value}")) == "password: <secret>"
+    for text in ("token = short1", "token = " + "a" * 40, "token = " + "1" * 40, "tokens were handed out in 1987 to all", value):
+        assert secret_spans(text) == []
+
+
+def test_spans_go_on_across_windows():
+    tags = np.zeros(64, np.int8)
+    first, second = tags.copy(), tags.copy()
+    first[20:] = 2 * 4 + 2
+    first[20] = 2 * 4 + 1
+    second[:40] = 2 * 4 + 2
+    second[0] = 2 * 4 + 1
+    assert _tagged_spans([(100, 164, first), (132, 196, second), (164, 228, None)]) == [(120, 4, 172)]
