@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from threading import Timer
 
@@ -33,17 +34,32 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]]
     return df.mapInArrow(run, schema)
 
 
+#: What an idle worker does to give back memory, such as emptying caches.
+WHEN_IDLE: list[Callable[[], object]] = []
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
 _release: list[Timer] = []
 
 
-def _release_soon() -> None:
-    """Give back what Arrow keeps of finished batches, a second after the last one.
+def _release_memory() -> None:
+    for forget in WHEN_IDLE:
+        forget()
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
-    Workers outlive their tasks, so kept memory would be missing in whatever runs next.
-    """
+
+def _stay() -> None:
     while _release:
         _release.pop().cancel()
-    timer = Timer(1.0, pa.default_memory_pool().release_unused)
+
+
+def release_soon() -> None:
+    """Give back caches and freed memory, unless more work comes within a second.
+
+    Workers outlive their tasks, so kept memory would be missing in whatever runs next.
+    """
+    _stay()
+    timer = Timer(1.0, _release_memory)
     timer.daemon = True
     timer.start()
     _release.append(timer)
@@ -56,6 +72,7 @@ def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int
     Only one slice at a time is held as Python objects, and memory that Arrow kept of earlier
     batches goes back to the machine, which all workers share.
     """
+    _stay()
     pa.default_memory_pool().release_unused()
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64) + 1)
     if not len(texts):
@@ -66,4 +83,4 @@ def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int
         b = max(a + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield a, b, texts.slice(a, b - a).to_pylist()
         a = b
-    _release_soon()
+    release_soon()

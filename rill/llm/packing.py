@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rill.llm.arrow import text_blocks
+from rill.llm.arrow import WHEN_IDLE, text_blocks
 from rill.llm.ranks import buckets_for, hash_bucket, with_rank
 from rill.session import scratch_dir
 
 SEQUENCE_LENGTH = 2048
 END_OF_TEXT = 0
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 # How byte-level BPE splits a text before merging.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,6 +85,7 @@ class TokenIds(dict):
 
 
 _loaded: dict[int, TokenIds] = {}
+WHEN_IDLE.append(_loaded.clear)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
