@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from rill.operators import lateness
 from rill.operators.windows import duration_seconds, floor_time
 
+#: A block of this many rows stays in memory while it is joined.
+BLOCK_ROWS = 1_000
+PAIRS_PER_TASK = 10_000_000
+
 
 def enrich(stream: DataFrame, table: DataFrame, on: str | list[str],
            how: str = "inner") -> DataFrame:
@@ -33,19 +37,56 @@ def join_streams(left: DataFrame, right: DataFrame, on: str | list[str],
     return left.join(right, on)
 
 
+def join_all_pairs(left: DataFrame, right: DataFrame, on: str | list[str],
+                   row_id: str | None = None) -> DataFrame:
+    """Inner equi-join of two recorded inputs whose pairs are dealt evenly over tasks.
+
+    The work of a join is its pairs, and a frequent key has the product of its rows on both
+    sides, though these rows may be few bytes.  So such a key's rows are cut into blocks of
+    about ``BLOCK_ROWS`` by ``row_id``, and each left block meets each right block in a group
+    of its own.  ``row_id`` is a column of both inputs that tells their rows apart; it is not
+    part of the result.  Without one, rows go by all their columns, and equal ones stay together.
+    The pairs are counted when this is called.
+    """
+    on = [on] if isinstance(on, str) else on
+    counts = (left.groupBy(*on).agg(F.count("*").alias("_left"))
+              .join(right.groupBy(*on).agg(F.count("*").alias("_right")), on)
+              .withColumn("_frequent", F.greatest("_left", "_right") > BLOCK_ROWS))
+    # All other keys share one row, so little is kept of the counts.
+    kept = counts.groupBy("_frequent", *(F.when(F.col("_frequent"), F.col(c)).alias(c) for c in on)).agg(
+        F.max("_left").alias("_left"), F.max("_right").alias("_right"),
+        F.sum(F.col("_left") * F.col("_right")).alias("_pairs")).checkpoint()
+    pairs = kept.agg(F.sum("_pairs")).first()[0] or 0
+    tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // PAIRS_PER_TASK))
+    frequent = kept.where("_frequent").drop("_frequent", "_pairs")
+    cells = [*on, "_left_block", "_right_block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        def blocks(side: str) -> Column:
+            return F.coalesce(F.ceil(F.col(side) / BLOCK_ROWS), F.lit(1)).cast("int")
+
+        columns = [c for c in rows.columns if c != row_id]
+        return rows.join(frequent, on, "left").select(
+            *columns, F.pmod(F.xxhash64(*([row_id] if row_id else columns)), blocks(own)).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), blocks(other) - 1)).alias(f"{other}_block"),
+        ).repartition(tasks, *cells)
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), cells).drop("_left_block", "_right_block")
+
+
 def replayed_join(left: DataFrame, right: DataFrame, on: str | list[str],
                   times: tuple[str, str], delay: str = "2 minutes",
-                  batch_col: str = lateness.BATCH) -> DataFrame:
+                  batch_col: str = lateness.BATCH, row_id: str | None = None) -> DataFrame:
     """What ``join_streams`` with watermarks emits over recorded inputs.
 
     Late rows of both sides are dropped by the joint watermark of their
     batch; every remaining pair with equal keys is emitted, whatever the
-    times, because nothing is evicted.
+    times, because nothing is evicted.  ``row_id`` is as in ``join_all_pairs``.
     """
     marks = lateness.joint_watermarks(left, times[0], right, times[1], delay, batch_col)
     kept_left = lateness.drop_late(left, times[0], marks, batch_col).drop(batch_col, lateness.WATERMARK)
     kept_right = lateness.drop_late(right, times[1], marks, batch_col).drop(batch_col, lateness.WATERMARK)
-    return kept_left.join(kept_right, on)
+    return join_all_pairs(kept_left, kept_right, on, row_id)
 
 
 def within(t1: str, t2: str, lower: str = "0 seconds", upper: str = "1 minute"):

@@ -137,9 +137,9 @@ def join_streams_inner(spark: SparkSession, root: str) -> DataFrame:
 
 def join_streams_inner_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of non-late rows with equal names; hourly batches, 2-minute delay."""
-    keep = (lateness.BATCH,)
+    keep = ("line_id", lateness.BATCH)
     left, right = sightings(spark, root, keep), age_events(spark, root, keep)
-    return replayed_join(left, right, "name", ("ts1", "ts2"), DELAY) \
+    return replayed_join(left, right, "name", ("ts1", "ts2"), DELAY, row_id="line_id") \
         .select("name", "sex", "ts1", "age", "ts2")
 
 
