@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rill.operators import lateness
 from rill.operators.aggregates import count_by, distinct_values
-from rill.operators.joins import enrich, join_as_of, replayed_interval_join, replayed_join
+from rill.operators.joins import enrich, join_all_pairs, join_as_of, replayed_interval_join, replayed_join
 from rill.operators.records import parse_delimited, parse_person_lines
 from rill.sources.lines import read_recorded_lines
 from rill.session import scratch_dir
@@ -131,8 +131,9 @@ def profiles_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def join_streams_inner(spark: SparkSession, root: str) -> DataFrame:
     """Every (sighting, age) pair with equal names, over the whole history."""
-    left, right = sightings(spark, root), age_events(spark, root)
-    return left.join(right, "name").select("name", "sex", "ts1", "age", "ts2")
+    keep = ("line_id",)
+    left, right = sightings(spark, root, keep), age_events(spark, root, keep)
+    return join_all_pairs(left, right, "name", "line_id").select("name", "sex", "ts1", "age", "ts2")
 
 
 def join_streams_inner_watermarked(spark: SparkSession, root: str) -> DataFrame:

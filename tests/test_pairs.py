@@ -9,7 +9,7 @@ from rill.operators import joins
 from rill.plans import people
 
 
-@pytest.mark.parametrize("job", [people.join_streams_inner_watermarked],
+@pytest.mark.parametrize("job", [people.join_streams_inner, people.join_streams_inner_watermarked],
                          ids=lambda j: j.__name__)
 def test_no_task_makes_most_pairs_of_a_frequent_name(spark, work_dir, job):
     # Made up for the test: one person is in nearly all lines.
