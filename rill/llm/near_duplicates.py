@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rill.llm.arrow import text_blocks, utf8
+from rill.llm.arrow import in_small_batches, text_blocks, utf8
 from rill.llm.components import components
 from rill.llm.words import SPACED, blocks, mix, shingles, split_words
 
@@ -172,7 +172,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     comes back per input row; rows with the same id count as one document, and a null id has no
     links and a null class.  Other columns are ignored.
     """
-    texts = documents.select("doc_id", utf8("text").alias("text"))
+    texts = in_small_batches(documents).select("doc_id", utf8("text").alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sets = texts.mapInArrow(
         _describe, f"doc_id {kind}, size long, sum long, mixed_sum long, keys array<long>, bitmap array<long>").checkpoint()

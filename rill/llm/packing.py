@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rill.llm.arrow import WHEN_IDLE, text_blocks
+from rill.llm.arrow import WHEN_IDLE, in_small_batches, text_blocks
 from rill.llm.ranks import buckets_for, hash_bucket, with_rank
 from rill.session import scratch_dir
 
@@ -124,7 +124,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_LE
                     rows, columns, held = [], ([], [], [], [], []), 0
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return documents.select("doc_id", text).mapInArrow(
+    return in_small_batches(documents).select("doc_id", text).mapInArrow(
         run, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rill.llm.arrow import text_blocks
+from rill.llm.arrow import in_small_batches, text_blocks
 from rill.llm.tagger import Tagger
 
 #: Kinds with a standard form.
@@ -279,7 +279,7 @@ def learn_tagger(documents: DataFrame) -> Tagger | None:
     from each slot.  So the choice is even over different windows, however often one repeats, and
     each task hands on one window a slot at most.
     """
-    windows = documents.where(F.col("text").rlike("[0-9@]")).select(F.explode(_window_texts("text")).alias("w")).select("w.*")
+    windows = in_small_batches(documents).where(F.col("text").rlike("[0-9@]")).select(F.explode(_window_texts("text")).alias("w")).select("w.*")
     slots = F.when(F.col("kind") < 0, OTHER_WINDOWS).otherwise(KIND_WINDOWS)
     hashed = F.xxhash64("text")
     sample = windows.groupBy("kind", F.pmod(hashed, slots).alias("slot")).agg(F.min(F.struct(hashed, "text")).alias("least"))

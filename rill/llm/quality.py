@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rill.llm.arrow import text_blocks, utf8
+from rill.llm.arrow import in_small_batches, text_blocks, utf8
 from rill.llm.words import SPACED_CASED, blocks, shingles, split_words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -118,7 +118,7 @@ def learn_cutoffs(documents: DataFrame, labels: DataFrame, stratum: str = "lang"
                   error: float = ERROR) -> tuple[DataFrame, int]:
     """Cutoffs per stratum (null where none is proven) and the number of strata."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    measured = documents.select("doc_id", F.col(stratum).alias("stratum"), measures(utf8("text")).alias("m"))
+    measured = in_small_batches(documents).select("doc_id", F.col(stratum).alias("stratum"), measures(utf8("text")).alias("m"))
     steps = F.array(*(F.struct(F.lit(rule).alias("rule"), step.alias("step")) for rule, step in rule_steps("m").items()))
     counts = (measured.select("doc_id", "stratum", steps.alias("steps")).join(good, "doc_id")
               .select("stratum", F.explode("steps").alias("s"))
